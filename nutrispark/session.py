@@ -59,9 +59,14 @@ def shared_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/")
 
 
+# Version of the stored table and stream-state layout; raised when a stored schema changes,
+# so state written by an older layout is never read back.
+LAYOUT_VERSION = "layout2"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared root for tables written by this library."""
-    return "/".join([shared_root(spark), "nutrispark", *parts])
+    return "/".join([shared_root(spark), "nutrispark", LAYOUT_VERSION, *parts])
 
 
 def input_token(path: str) -> str:
