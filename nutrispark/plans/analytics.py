@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from nutrispark.catalog import MEASURE_COLUMNS, OFF
 from nutrispark.functions.categories import in_vocabulary, mapped_tags
+from nutrispark.functions.rounding import round_half_even
 from nutrispark.functions.text import collapse_ws, strip_ws
 from nutrispark.operators.dedup import keep_first
 from nutrispark.operators.limits import top_k_per_group
@@ -47,9 +48,9 @@ def category_stats_df(enriched: DataFrame) -> DataFrame:
     """Count and half-even rounded means per non-null category (nulls skipped by the means)."""
     return (enriched.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("count"),
-        F.bround(F.avg("energy_kcal"), 2).alias("avg_energy_kcal"),
-        F.bround(F.avg("protein_g"), 2).alias("avg_protein_g"),
-        F.bround(F.avg("vitamin_density"), 4).alias("avg_vitamin_density"),
+        round_half_even(F.avg("energy_kcal"), 2).alias("avg_energy_kcal"),
+        round_half_even(F.avg("protein_g"), 2).alias("avg_protein_g"),
+        round_half_even(F.avg("vitamin_density"), 4).alias("avg_vitamin_density"),
     ))
 
 

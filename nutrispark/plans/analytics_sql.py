@@ -5,17 +5,18 @@ from __future__ import annotations
 from itertools import combinations
 
 from nutrispark.catalog import MEASURE_COLUMNS
+from nutrispark.functions.rounding import round_half_even_sql
 from nutrispark.plans.staging_sql import ENRICHED_CTE, VOCAB_MAP, WS, norm, off_clean_sql
 
-CATEGORY_STATS_SQL = ENRICHED_CTE + """SELECT category, count(*) AS count,
-  round_even(avg(energy_kcal), 2) AS avg_energy_kcal, round_even(avg(protein_g), 2) AS avg_protein_g,
-  round_even(avg(vitamin_density), 4) AS avg_vitamin_density
+STATS_COLUMNS = (f"{round_half_even_sql('avg(energy_kcal)', 2)} AS avg_energy_kcal, "
+                 f"{round_half_even_sql('avg(protein_g)', 2)} AS avg_protein_g, "
+                 f"{round_half_even_sql('avg(vitamin_density)', 4)} AS avg_vitamin_density")
+
+CATEGORY_STATS_SQL = ENRICHED_CTE + f"""SELECT category, count(*) AS count, {STATS_COLUMNS}
 FROM enriched WHERE category IS NOT NULL GROUP BY category"""
 
-CATEGORY_CACHE_SQL = ENRICHED_CTE + """, stats AS (
-  SELECT category, CAST(count(*) AS DOUBLE) AS count,
-    round_even(avg(energy_kcal), 2) AS avg_energy_kcal, round_even(avg(protein_g), 2) AS avg_protein_g,
-    round_even(avg(vitamin_density), 4) AS avg_vitamin_density
+CATEGORY_CACHE_SQL = ENRICHED_CTE + f""", stats AS (
+  SELECT category, CAST(count(*) AS DOUBLE) AS count, {STATS_COLUMNS}
   FROM enriched WHERE category IS NOT NULL GROUP BY category)
 SELECT 'category:' || category || ':' || stat AS key, value, TIMESTAMP '2025-01-01 01:00:00' AS expires_at
 FROM (UNPIVOT stats ON count, avg_energy_kcal, avg_protein_g, avg_vitamin_density INTO NAME stat VALUE value)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nutrispark.functions.rounding import round_half_even
 from nutrispark.operators.dedup import keep_first
 from nutrispark.plans.edits import APPLY_COLUMNS, latest_versions, normalized_action, versions
 from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich, input_fingerprint
@@ -116,9 +117,9 @@ def stream_category_stats(spark: SparkSession, root: str, stream_root: str | Non
 
     def stats_from(sums: DataFrame) -> DataFrame:
         return sums.select("category", F.col("n").alias("count"),
-                           F.bround(F.col("s_energy") / F.col("n_energy"), 2).alias("avg_energy_kcal"),
-                           F.bround(F.col("s_protein") / F.col("n_protein"), 2).alias("avg_protein_g"),
-                           F.bround(F.col("s_density") / F.col("n_density"), 4).alias("avg_vitamin_density"))
+                           round_half_even(F.col("s_energy") / F.col("n_energy"), 2).alias("avg_energy_kcal"),
+                           round_half_even(F.col("s_protein") / F.col("n_protein"), 2).alias("avg_protein_g"),
+                           round_half_even(F.col("s_density") / F.col("n_density"), 4).alias("avg_vitamin_density"))
 
     def update(new_rows: DataFrame, batch_id: int) -> None:
         enriched = enrich(_empty_usda(spark), new_rows.drop("batch_id"))
