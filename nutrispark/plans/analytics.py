@@ -187,23 +187,47 @@ def category_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nutrient_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of every pair of the 17 measures per source, in one aggregation pass."""
-    e = _enriched(spark, root)
-    pairs = list(combinations(sorted(MEASURE_COLUMNS), 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.covar_samp(x, y).alias(f"c{i}"),
-                 F.stddev_samp(x).alias(f"sx{i}"), F.stddev_samp(y).alias(f"sy{i}")]
-    wide = e.groupBy("source").agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("nutrient_a"), F.lit(b).alias("nutrient_b"), F.col(f"n{i}").alias("rows"),
-                 F.when((F.col(f"n{i}") >= 2) & (F.col(f"sx{i}") != 0) & (F.col(f"sy{i}") != 0),
-                        F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}"))).alias("correlation"))
-        for i, (a, b) in enumerate(pairs)]))
-    return wide.select("source", rows.alias("p")).select("source", "p.nutrient_a", "p.nutrient_b",
-                                                          F.col("p.rows").cast("long").alias("rows"), "p.correlation")
+    """Pearson correlation of every pair of the 17 measures per source.
+
+    Three steps, none of which holds more than a few rows per source after the scan:
+    per-source column means; one pass of plain sums of the mean-shifted values and their
+    pairwise products, grouped by source and the row's pattern of null measures (so each
+    pair later uses exactly the rows where both values exist); and a small combine that
+    turns the sums into sample covariance and deviations. Shifting by the mean keeps the
+    sums-of-products formula numerically stable.
+    """
+    cols = sorted(MEASURE_COLUMNS)
+    e = _enriched(spark, root).select("source", *cols)
+    means = e.groupBy("source").agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
+    shifted = e.join(F.broadcast(means), "source").select(
+        "source", *[(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in cols])
+    present = [F.col(c).isNotNull().alias(f"_p_{c}") for c in cols]
+    d = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols}
+    sums = shifted.groupBy("source", *present).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(d[c]).alias(f"_s_{c}") for c in cols],
+        *[F.sum(d[a] * d[b]).alias(f"_q_{a}__{b}") for i, a in enumerate(cols) for b in cols[i:]])
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 (F.col(f"_p_{a}") & F.col(f"_p_{b}")).alias("both"),
+                 F.col(f"_s_{a}").alias("sa"), F.col(f"_s_{b}").alias("sb"),
+                 F.col(f"_q_{a}__{a}").alias("qaa"), F.col(f"_q_{b}__{b}").alias("qbb"),
+                 F.col(f"_q_{a}__{b}").alias("qab"))
+        for a, b in combinations(cols, 2)]))
+    per_pair = (sums.select("source", "_n", pairs.alias("p"))
+                .select("source", "_n", "p.*")
+                .withColumn("_k", F.when(F.col("both"), F.col("_n")).otherwise(F.lit(0)))
+                .groupBy("source", "a", "b").agg(
+                    F.sum("_k").alias("n"),
+                    *[F.sum(F.when(F.col("both"), F.col(c)).otherwise(F.lit(0.0))).alias(c)
+                      for c in ("sa", "sb", "qaa", "qbb", "qab")]))
+    n = F.col("n").cast("double")
+    cov = F.col("qab") - F.col("sa") * F.col("sb") / n
+    var_a = F.col("qaa") - F.col("sa") * F.col("sa") / n
+    var_b = F.col("qbb") - F.col("sb") * F.col("sb") / n
+    corr = F.when((F.col("n") >= 2) & (var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
+    return per_pair.select("source", F.col("a").alias("nutrient_a"), F.col("b").alias("nutrient_b"),
+                           F.col("n").cast("long").alias("rows"), corr.alias("correlation"))
 
 
 def nutrient_histogram(spark: SparkSession, root: str, width: float = 50.0) -> DataFrame:

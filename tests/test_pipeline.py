@@ -109,9 +109,17 @@ def test_edits_apply_and_diff(spark, root):
 
 
 def test_incremental_refresh_equals_rebuild(spark, root):
+    from nutrispark.plans.staging import ENRICHED_COLUMNS, clean_usda, enrich
+    from nutrispark.sources.raw import read_raw
+
     first = edits.incremental_enrich_refresh(spark, root).collect()
     again = edits.incremental_enrich_refresh(spark, root).collect()
-    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert sorted(map(str, first)) == sorted(map(str, again))
+    applied = edits.apply_edits_df(read_raw(spark, root, "off_products"), read_raw(spark, root, "off_edits"),
+                                   keep_main_category=True).withColumn("_ord", F.lit(0).cast("long"))
+    rebuild = enrich(clean_usda(read_raw(spark, root, "usda_foods")),
+                     edits.refreshed_product_rows(applied)).select(*ENRICHED_COLUMNS).collect()
+    assert sorted(map(str, first)) == sorted(map(str, rebuild))
     rows = {(r.source, r.food_id): r for r in first}
     assert ("OpenFoodFacts", "004") not in rows and rows[("OpenFoodFacts", "002")].description == "huile"
     assert rows[("OpenFoodFacts", "006")].category == "nut and seed products"
