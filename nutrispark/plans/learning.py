@@ -34,11 +34,13 @@ def _features(cols: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep")
 
 
-def _forest(label_values: tuple[str, ...], feature_cols: list[str], trees: int = 60, depth: int = 10) -> Pipeline:
+def _forest(label_values: tuple[str, ...], feature_cols: list[str], trees: int = 30, depth: int = 8) -> Pipeline:
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc",
                             handleInvalid="skip").setStringOrderType("alphabetAsc")
+    # Split statistics are built per partition and merged on the driver, up to maxMemoryInMB
+    # each; a small bound keeps the merge small (more, cheaper passes over the data instead).
     forest = RandomForestClassifier(featuresCol="features", labelCol="label_idx", numTrees=trees, maxDepth=depth,
-                                    seed=SEED, predictionCol="pred_idx")
+                                    maxMemoryInMB=16, seed=SEED, predictionCol="pred_idx")
     return Pipeline(stages=[indexer, _features(feature_cols), forest])
 
 
@@ -105,7 +107,7 @@ def predict_category_from_nutrients(spark: SparkSession, root: str, with_accurac
     """A vocabulary category for every product, learned from the 17 measures of mapped products."""
     frame = category_model_frame(spark, root)
     train = frame.where(~F.col("_held_out") & F.col("mapped").isNotNull()).withColumn("label", F.col("mapped"))
-    model = _forest(CATEGORIES, list(MEASURE_COLUMNS), trees=80, depth=12).fit(train)
+    model = _forest(CATEGORIES, list(MEASURE_COLUMNS), trees=30, depth=10).fit(train)
     scored = _predict(model, frame, "predicted_category")
     out = scored.select("code", "predicted_category")
     if with_accuracy:
