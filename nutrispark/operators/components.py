@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nutrispark.sources.store import materialize
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Label every node with the smallest node id reachable from it (its own id if isolated).
 
     ``nodes(id)``, ``edges(src, dst)`` are treated as undirected. Each round is one join and
-    one aggregation; the lineage is cut with a reliable ``checkpoint()`` (in the session's
-    shared checkpoint folder) so long chains stay cheap to recover if an executor is lost.
+    one aggregation; each round's labels are written once to the session's shared
+    checkpoint folder, which cuts the lineage and survives the loss of an executor.
     Stops when no label changes.
     """
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -24,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         updated = (labels.join(incoming, "id", "left")
                    .select("id", F.least(F.col("component"), F.coalesce(F.col("_in"), F.col("component")))
                            .alias("component"), (F.col("_in") < F.col("component")).alias("_changed")))
-        updated = updated.checkpoint()
+        updated = materialize(updated, "components")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("id", "component")
         if changed == 0:

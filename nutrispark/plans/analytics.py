@@ -194,40 +194,32 @@ def nutrient_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     pairwise products, grouped by source and the row's pattern of null measures (so each
     pair later uses exactly the rows where both values exist); and a small combine that
     turns the sums into sample covariance and deviations. Shifting by the mean keeps the
-    sums-of-products formula numerically stable.
+    sums-of-products formula numerically stable. The 153 product sums and the 136-way
+    unpivot are written as SQL expressions, so the plan is built in a few JVM calls.
     """
     cols = sorted(MEASURE_COLUMNS)
     e = _enriched(spark, root).select("source", *cols)
     means = e.groupBy("source").agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
-    shifted = e.join(F.broadcast(means), "source").select(
-        "source", *[(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in cols])
-    present = [F.col(c).isNotNull().alias(f"_p_{c}") for c in cols]
-    d = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in cols}
-    sums = shifted.groupBy("source", *present).agg(
+    shifted = e.join(F.broadcast(means), "source").selectExpr(
+        "source", *[f"{c} - _m_{c} AS {c}" for c in cols])
+    keys = ["source", *[f"{c} IS NOT NULL AS _p_{c}" for c in cols]]
+    sums = shifted.selectExpr(*keys, *[f"coalesce({c}, 0D) AS {c}" for c in cols]).groupBy(
+        "source", *[f"_p_{c}" for c in cols]).agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(d[c]).alias(f"_s_{c}") for c in cols],
-        *[F.sum(d[a] * d[b]).alias(f"_q_{a}__{b}") for i, a in enumerate(cols) for b in cols[i:]])
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                 (F.col(f"_p_{a}") & F.col(f"_p_{b}")).alias("both"),
-                 F.col(f"_s_{a}").alias("sa"), F.col(f"_s_{b}").alias("sb"),
-                 F.col(f"_q_{a}__{a}").alias("qaa"), F.col(f"_q_{b}__{b}").alias("qbb"),
-                 F.col(f"_q_{a}__{b}").alias("qab"))
-        for a, b in combinations(cols, 2)]))
-    per_pair = (sums.select("source", "_n", pairs.alias("p"))
-                .select("source", "_n", "p.*")
-                .withColumn("_k", F.when(F.col("both"), F.col("_n")).otherwise(F.lit(0)))
-                .groupBy("source", "a", "b").agg(
-                    F.sum("_k").alias("n"),
-                    *[F.sum(F.when(F.col("both"), F.col(c)).otherwise(F.lit(0.0))).alias(c)
-                      for c in ("sa", "sb", "qaa", "qbb", "qab")]))
-    n = F.col("n").cast("double")
-    cov = F.col("qab") - F.col("sa") * F.col("sb") / n
-    var_a = F.col("qaa") - F.col("sa") * F.col("sa") / n
-    var_b = F.col("qbb") - F.col("sb") * F.col("sb") / n
-    corr = F.when((F.col("n") >= 2) & (var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
-    return per_pair.select("source", F.col("a").alias("nutrient_a"), F.col("b").alias("nutrient_b"),
-                           F.col("n").cast("long").alias("rows"), corr.alias("correlation"))
+        *[F.expr(f"sum({c}) AS _s_{c}") for c in cols],
+        *[F.expr(f"sum({a} * {b}) AS _q_{a}__{b}") for i, a in enumerate(cols) for b in cols[i:]])
+    pairs = list(combinations(cols, 2))
+    stack = ", ".join(
+        f"'{a}', '{b}', _p_{a} AND _p_{b}, _s_{a}, _s_{b}, _q_{a}__{a}, _q_{b}__{b}, _q_{a}__{b}" for a, b in pairs)
+    long = sums.selectExpr("source", "_n",
+                           f"stack({len(pairs)}, {stack}) AS (a, b, both, sa, sb, qaa, qbb, qab)")
+    per_pair = long.groupBy("source", "a", "b").agg(
+        F.expr("sum(IF(both, _n, 0)) AS n"),
+        *[F.expr(f"sum(IF(both, {c}, 0D)) AS {c}") for c in ("sa", "sb", "qaa", "qbb", "qab")])
+    return per_pair.selectExpr(
+        "source", "a AS nutrient_a", "b AS nutrient_b", "CAST(n AS BIGINT) AS rows",
+        "CASE WHEN n >= 2 AND qaa - sa * sa / n > 0 AND qbb - sb * sb / n > 0 "
+        "THEN (qab - sa * sb / n) / sqrt((qaa - sa * sa / n) * (qbb - sb * sb / n)) END AS correlation")
 
 
 def nutrient_histogram(spark: SparkSession, root: str, width: float = 50.0) -> DataFrame:

@@ -20,7 +20,7 @@ from nutrispark.operators.limits import balanced_sample
 from nutrispark.plans.staging import ENRICHED_COLUMNS, enriched_table, input_fingerprint
 from nutrispark.session import work_dir
 from nutrispark.sources.raw import ORD
-from nutrispark.sources.store import current_version_path, read_table, replace_table
+from nutrispark.sources.store import current_version_path, materialize, read_table, replace_table
 
 NUMERIC_COLUMNS: tuple[str, ...] = (*MEASURE_COLUMNS, "total_vitamins", "vitamin_density")
 VERTEX_SCHEMA = "id string, label string, name string, description string, food_type string, category string, unit string"
@@ -105,7 +105,12 @@ def graph_root_for(spark: SparkSession, root: str, per_source: int | None = None
 
 
 def write_graph(rows: DataFrame, graph_root: str) -> tuple[DataFrame, DataFrame]:
-    """Replace the whole graph: vertices partitioned by label, edges by type."""
+    """Replace the whole graph: vertices partitioned by label, edges by type.
+
+    The graph rows (a keep-first shuffle of the enriched table) are materialized once and
+    read by both writes.
+    """
+    rows = materialize(rows, "graph-rows")
     vertices = replace_table(build_vertices(rows), f"{graph_root}/vertices", ["label"])
     edges = replace_table(build_edges(rows), f"{graph_root}/edges", ["type"])
     return vertices.select(*[c.split()[0] for c in VERTEX_SCHEMA.split(", ")]), edges.select(*EDGE_COLUMNS)

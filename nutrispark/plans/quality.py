@@ -31,30 +31,38 @@ def repeated(df: DataFrame, key: str) -> DataFrame:
             .withColumn("_repeated", F.coalesce(F.col(ORD) > F.col("_first"), F.lit(False))))
 
 
-def ean_check_digit_ok(code: Column) -> Column:
-    """The last digit is the EAN/UPC check digit of the others (weights 3,1,3,... from the right)."""
+def ean_check_digit_ok(code: Column, max_len: int = 13) -> Column:
+    """The last digit is the EAN/UPC check digit of the others (weights 3, 1, 3, ... from the right).
+
+    For codes of up to ``max_len`` ASCII digits; a fixed sum of digit terms, so it compiles
+    to plain generated code.
+    """
     n = F.length(code)
-    digits = F.transform(F.split(F.reverse(F.substring(code, 1, 1 << 30)), ""), lambda d: d.cast("int"))
-    # digits[0] is the check digit; payload digit i (from the right, i >= 1) weighs 3 when i is odd.
-    total = F.aggregate(F.sequence(F.lit(1), n - 1), F.lit(0),
-                        lambda acc, i: acc + F.element_at(digits, i + 1) * F.when(i % 2 == 1, 3).otherwise(1))
-    return ((F.lit(10) - total % 10) % 10) == F.element_at(digits, 1)
 
+    def digit_from_right(i: int) -> Column:  # i = 1 is the digit left of the check digit
+        return F.when(n > i, F.substring(code, n - i, 1).cast("int")).otherwise(F.lit(0))
+
+    total = sum(digit_from_right(i) * (3 if i % 2 == 1 else 1) for i in range(1, max_len))
+    check = F.substring(code, n, 1).cast("int")
+    return ((F.lit(10) - total % 10) % 10) == check
+
+
+def split_quarantine(df: DataFrame, reasons_col: str, table_path: str | None) -> DataFrame:
+    """Store every row with its status and return the failing rows (with reasons).
 
-def split_quarantine(df: DataFrame, reasons_col: str, quarantine_path: str | None,
-                     passing_path: str | None) -> DataFrame:
-    """Write failing rows (with reasons) and passing rows to their tables; return the failing rows."""
-    failing = df.where(F.size(F.col(reasons_col)) > 0)
-    if quarantine_path:
-        failing = replace_table(failing, quarantine_path)
-    if passing_path:
-        replace_table(df.where(F.size(F.col(reasons_col)) == 0).drop(reasons_col), passing_path)
-    return failing
+    One write of a table partitioned by ``status``: the ``quarantine`` partition holds the
+    failing rows with their reasons, the ``passing`` partition the rows that go on. Both
+    come from a single pass over the checks.
+    """
+    if not table_path:
+        return df.where(F.size(F.col(reasons_col)) > 0)
+    status = F.when(F.size(F.col(reasons_col)) > 0, F.lit("quarantine")).otherwise(F.lit("passing"))
+    stored = replace_table(df.withColumn("status", status), table_path, ["status"])
+    return stored.where(F.col("status") == "quarantine").drop("status")
 
 
-def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = work_dir(spark, "quality", input_fingerprint(spark, root, ("usda_foods", "off_products", "off_edits")), name)
-    return f"{base}/quarantine", f"{base}/passing"
+def _path(spark: SparkSession, root: str, name: str) -> str:
+    return work_dir(spark, "quality", input_fingerprint(spark, root, ("usda_foods", "off_products", "off_edits")), name)
 
 
 def validate_off_products(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
@@ -69,8 +77,7 @@ def validate_off_products(spark: SparkSession, root: str, write: bool = True) ->
         ("bad_amount", F.coalesce(F.exists(F.col("nutriments"),
                                            lambda e: F.isnan(e["per_100g"]) | (e["per_100g"] < 0)), F.lit(False))),
     )).drop("_repeated", "_first")
-    q, p = _paths(spark, root, "off_products") if write else (None, None)
-    failing = split_quarantine(checked, "reasons", q, p)
+    failing = split_quarantine(checked, "reasons", _path(spark, root, "off_products") if write else None)
     return failing.select(F.col(ORD).alias("row_index"), "code", "reasons")
 
 
@@ -87,8 +94,7 @@ def validate_usda_foods(spark: SparkSession, root: str, write: bool = True) -> D
         ("energy_unit_conflict", F.coalesce(F.array_contains(energy_units, "KCAL")
                                             & F.array_contains(energy_units, "kJ"), F.lit(False))),
     )).drop("_repeated", "_first")
-    q, p = _paths(spark, root, "usda_foods") if write else (None, None)
-    failing = split_quarantine(checked, "reasons", q, p)
+    failing = split_quarantine(checked, "reasons", _path(spark, root, "usda_foods") if write else None)
     return failing.select(F.col(ORD).alias("row_index"), "fdc_id", "reasons")
 
 
@@ -113,8 +119,7 @@ def validate_off_edits(spark: SparkSession, root: str, write: bool = True) -> Da
         ("unknown_code", action.isin("update", "delete") & ~in_products & ~created),
         ("bad_name", F.coalesce(bad_json, F.lit(False))),
     )).drop("_repeated", "_first", "_in_products", "_created")
-    q, p = _paths(spark, root, "off_edits") if write else (None, None)
-    failing = split_quarantine(checked, "reasons", q, p)
+    failing = split_quarantine(checked, "reasons", _path(spark, root, "off_edits") if write else None)
     return failing.select(F.col(ORD).alias("row_index"), "edit_id", "reasons")
 
 
@@ -136,5 +141,4 @@ def flag_outliers(spark: SparkSession, root: str, write: bool = True) -> DataFra
     """Enriched rows with implausible values, with reasons; clean rows go to their own table."""
     e = enriched_table(spark, root).drop(ORD).withColumn("reasons", outlier_reasons())
     base = work_dir(spark, "quality", input_fingerprint(spark, root, ("usda_foods", "off_products")), "outliers")
-    q, p = (f"{base}/quarantine", f"{base}/clean") if write else (None, None)
-    return split_quarantine(e, "reasons", q, p).select("source", "food_id", "reasons")
+    return split_quarantine(e, "reasons", base if write else None).select("source", "food_id", "reasons")

@@ -53,8 +53,9 @@ def clean_usda(raw: DataFrame, unit_aware: bool = False, fill_missing: float | N
     amount of the last entry of its exact nutrient name; missing measures become
     ``fill_missing`` (0 by default, ``None`` keeps nulls).
     """
-    firsts = keep_first(raw.where(F.col("fdc_id").isNotNull()), ["fdc_id"])
-    narrowed = firsts.where(F.col("description").isNotNull()).select(
+    # Cleaning is row-local, so rows are narrowed to their cleaned form before the one
+    # shuffle (the keep-first); the description filter must follow the deduplication.
+    narrowed = raw.where(F.col("fdc_id").isNotNull()).select(
         F.col(ORD),
         F.col("fdc_id").alias("food_id"),
         normalize_text(F.col("description")).alias("description"),
@@ -62,11 +63,12 @@ def clean_usda(raw: DataFrame, unit_aware: bool = False, fill_missing: float | N
         usda_nutrient_entries(F.col("food_nutrients"), unit_aware).alias("_entries"),
     )
     measures = usda_measure_columns(F.col("_entries"))
-    return narrowed.select(
+    cleaned = narrowed.select(
         F.lit(USDA).alias("source"), "food_id", "description", "category",
         *[_fill(measures[m.column], fill_missing).alias(m.column) for m in USDA_MEASURES],
         F.col(ORD),
     )
+    return keep_first(cleaned, ["food_id"]).where(F.col("description").isNotNull())
 
 
 def product_description(name: Column, brands: Column, tags: Column) -> Column:
@@ -108,8 +110,12 @@ def clean_off_rows(products: DataFrame, unit_aware: bool = False, fill_missing:
 
 
 def clean_off(raw: DataFrame, unit_aware: bool = False, fill_missing: float | None = 0.0) -> DataFrame:
-    """Product records -> one row per barcode (the first in file order), cleaned."""
-    return clean_off_rows(keep_first(raw, ["code"]), unit_aware, fill_missing)
+    """Product records -> one row per barcode (the first in file order), cleaned.
+
+    Rows are cleaned (a row-local projection) before the keep-first, so the shuffle moves
+    17 measures instead of whole nested records.
+    """
+    return keep_first(clean_off_rows(raw, unit_aware, fill_missing), ["food_id"])
 
 
 def total_vitamins(unit_aware: bool = False) -> Column:

@@ -76,6 +76,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current)
 
 
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Compute ``df`` once into a fresh table under the shared checkpoint root and read it back.
+
+    Cuts the lineage of iterative jobs like a reliable checkpoint does, but computes the
+    input once (a checkpoint computes it for its count and again for its files) and
+    survives the loss of any executor, since the files live in the shared folder.
+    """
+    from nutrispark.session import work_dir
+
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized", f"{label}-{new_version()}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the new version of ``path`` and return the committed rows read back."""
     spark = df.sparkSession

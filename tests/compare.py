@@ -43,17 +43,18 @@ def rows_of(df):
     return [tuple(normalize(v) for v in r) for r in df.collect()]
 
 
-def close(a, b, rel: float = 1e-6) -> bool:
+def close(a, b, rel: float = 1e-6, abs_tol: float = 0.0) -> bool:
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and (isinstance(a, float) or isinstance(b, float)):
-        return abs(a - b) <= rel * max(1e-3, abs(a), abs(b))
+        return abs(a - b) <= max(rel * max(1e-3, abs(a), abs(b)), abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+        return len(a) == len(b) and all(close(x, y, rel, abs_tol) for x, y in zip(a, b))
     return a == b
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-6) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-6, abs_tol: float = 0.0) -> None:
+    """Same rows in any order; ``abs_tol`` admits a difference of one unit in a rounded last digit."""
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
     a = sorted(actual, key=_key)
     e = sorted(expected, key=_key)
-    bad = [(x, y) for x, y in zip(a, e) if not close(x, y, rel)]
+    bad = [(x, y) for x, y in zip(a, e) if not close(x, y, rel, abs_tol)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
