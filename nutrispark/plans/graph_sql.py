@@ -6,11 +6,11 @@ those rows directly instead of vertex and edge tables.
 
 from __future__ import annotations
 
-from nutrispark.catalog import MEASURE_COLUMNS
 from nutrispark.plans.graph import BREAKDOWN_NUTRIENTS, NUMERIC_COLUMNS, nutrient_unit
 from nutrispark.plans.staging_sql import WS
 from nutrispark.plans.warehouse_sql import FIRST_FOOD_CTE
 
+
 def _blank(col: str) -> str:
     return f"regexp_replace(coalesce({col}, ''), '^{WS}+|{WS}+$', '', 'g') = ''"
 
@@ -77,4 +77,3 @@ BALANCED_SAMPLE_SQL = FIRST_FOOD_CTE.replace(", first_food AS", ", unused_first_
 FROM (SELECT *, row_number() OVER (PARTITION BY source ORDER BY _src, _ord) AS rn FROM enriched WHERE source IS NOT NULL)
 WHERE rn <= 50 ORDER BY source, _src, _ord LIMIT 200"""
 
-__all__ = ["MEASURE_COLUMNS"]

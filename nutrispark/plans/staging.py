@@ -13,11 +13,10 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrispark.catalog import MEASURE_COLUMNS, MEASURES, OFF, USDA, USDA_MEASURES
+from nutrispark.catalog import MEASURE_COLUMNS, OFF, USDA, USDA_MEASURES
 from nutrispark.functions.categories import first_mapped_category
 from nutrispark.functions.names import pick_localized_name
 from nutrispark.functions.nutrients import (
-    null_nan,
     off_measure_columns,
     off_nutriment_entries,
     usda_measure_columns,
@@ -138,8 +137,6 @@ def enrich(usda: DataFrame, off: DataFrame, unit_aware: bool = False) -> DataFra
 
     merged = (ordered(usda.withColumn("food_id", F.col("food_id").cast("string")), 0)
               .unionByName(ordered(off, 1), allowMissingColumns=True))
-    merged = merged.select(*[F.col(c).cast(_enriched_type(c)) if c in ("salt_g", "brands", "categories_tags")
-                             else F.col(c) for c in SOURCE_COLUMNS], F.col(ORD))
     vit = total_vitamins(unit_aware)
     return merged.select(
         *SOURCE_COLUMNS,
@@ -150,10 +147,6 @@ def enrich(usda: DataFrame, off: DataFrame, unit_aware: bool = False) -> DataFra
     )
 
 
-def _enriched_type(column: str) -> str:
-    return {"salt_g": "double", "brands": "string", "categories_tags": "array<string>"}[column]
-
-
 def build_enriched(spark: SparkSession, root: str, unit_aware: bool = False, off_cap: int = 0) -> DataFrame:
     """The enriched table computed from the raw tables under ``root`` (keeps ``_ord``)."""
     usda = clean_usda(read_raw(spark, root, "usda_foods"), unit_aware)
@@ -220,10 +213,6 @@ def staged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, f"{staged}/{name}")
 
 
-__all__ = [
-    "ENRICHED_COLUMNS", "OFF_COLUMNS", "USDA_COLUMNS", "build_enriched", "clean_off", "clean_off_rows", "clean_usda",
-    "enrich", "enriched_table", "run_staging", "staged_table", "without_order", "null_nan", "MEASURES",
-]
 
 
 # ---------------------------------------------------------------- queries over a data root

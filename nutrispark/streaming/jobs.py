@@ -211,6 +211,3 @@ def stream_daily_edit_counts(spark: SparkSession, root: str, stream_root: str |
     stored = spark.read.parquet(table)
     last = stored.agg(F.max("batch_id")).first()[0]
     return stored.where(F.col("batch_id") == last).select("day", "action", "edits")
-
-
-__all__ = ["stream_clean_off_products", "stream_apply_off_edits", "stream_daily_edit_counts", "stream_category_stats"]
