@@ -1,8 +1,9 @@
 """Pivoting nested nutrient lists into per-100 g measure columns.
 
-Each measure is the last list entry of its name. The list is first narrowed, in its own
-projection, to the entries of the wanted names, so each per-measure lookup scans a short
-array. No shuffle and no Python is involved.
+Each measure is the last list entry of its name. The list is first narrowed to the entries
+of the wanted names, then folded once (``aggregate``) into a struct holding the latest value
+per name, so each row's list is traversed twice in all rather than once per measure. No
+shuffle and no Python is involved.
 """
 
 from __future__ import annotations
@@ -18,16 +19,6 @@ def null_nan(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def last_of(entries: Column, pred) -> Column:
-    """The last element of ``entries`` satisfying ``pred``; null if none (or the array is null)."""
-    return F.try_element_at(F.filter(entries, pred), F.lit(-1))
-
-
-def named(name: str):
-    """Predicate on an entry's ``name`` field (a one-argument lambda, as array filters expect)."""
-    return lambda e: e["name"] == name
-
-
 def usda_nutrient_entries(food_nutrients: Column, unit_aware: bool = False) -> Column:
     """Entries of the 16 used names whose amount is present, as ``{name, unit, amount}``.
 
@@ -47,12 +38,25 @@ def usda_nutrient_entries(food_nutrients: Column, unit_aware: bool = False) -> C
     )
 
 
-def usda_measure_columns(entries: Column) -> dict[str, Column]:
-    """Measure column -> amount of the last entry of its name (null when absent)."""
-    return {
-        m.column: null_nan(last_of(entries, named(m.usda_name))["amount"])
-        for m in USDA_MEASURES
-    }
+def last_values(entries: Column, names: dict[str, str], value_field: str) -> Column:
+    """Fold ``entries`` into a struct: for each column, the ``value_field`` of the last entry named ``names[column]``."""
+    init = F.struct(*[F.lit(None).cast("double").alias(col) for col in names])
+
+    def step(acc: Column, e: Column) -> Column:
+        return F.struct(*[F.when(e["name"] == src, e[value_field]).otherwise(acc[col]).alias(col)
+                          for col, src in names.items()])
+
+    return F.aggregate(entries, init, step)
+
+
+def usda_measures(entries: Column) -> Column:
+    """Struct of the 16 measures: amount of the last entry of each name (null when absent)."""
+    return last_values(entries, {m.column: m.usda_name for m in USDA_MEASURES}, "amount")
+
+
+def usda_measure_columns(measures: Column) -> dict[str, Column]:
+    """Measure column -> value from the ``usda_measures`` struct, NaN counted as missing."""
+    return {m.column: null_nan(measures[m.column]) for m in USDA_MEASURES}
 
 
 def off_nutriment_entries(nutriments: Column) -> Column:
@@ -64,16 +68,20 @@ def off_nutriment_entries(nutriments: Column) -> Column:
     )
 
 
-def off_measure_columns(entries: Column, unit_aware: bool = False) -> dict[str, Column]:
-    """Measure column -> per-100 g value of the last entry of its name, scaled to the column's unit.
+def off_measures(entries: Column) -> Column:
+    """Struct of the 17 measures: per-100 g value of the last entry of each name, even if null."""
+    return last_values(entries, {m.column: m.off_name for m in MEASURES}, "per_100g")
+
+
+def off_measure_columns(measures: Column, unit_aware: bool = False) -> dict[str, Column]:
+    """Measure column -> value from the ``off_measures`` struct, scaled to the column's unit.
 
-    The last entry wins even when its value is null. Values stay null when missing; the
-    caller decides how to fill them. With ``unit_aware`` vitamins A and D (grams in the
-    source) are turned into micrograms.
+    Values stay null when missing (NaN included); the caller decides how to fill them. With
+    ``unit_aware`` vitamins A and D (grams in the source) are turned into micrograms.
     """
     out = {}
     for m in MEASURES:
-        value = null_nan(last_of(entries, named(m.off_name))["per_100g"])
+        value = null_nan(measures[m.column])
         factor = m.off_factor
         if unit_aware and m.column in ("vitamin_a_ug", "vitamin_d_ug"):
             factor = 1_000_000.0

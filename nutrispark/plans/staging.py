@@ -18,8 +18,10 @@ from nutrispark.functions.categories import first_mapped_category
 from nutrispark.functions.names import pick_localized_name
 from nutrispark.functions.nutrients import (
     off_measure_columns,
+    off_measures,
     off_nutriment_entries,
     usda_measure_columns,
+    usda_measures,
     usda_nutrient_entries,
 )
 from nutrispark.functions.text import normalize_text
@@ -59,9 +61,9 @@ def clean_usda(raw: DataFrame, unit_aware: bool = False, fill_missing: float | N
         F.col("fdc_id").alias("food_id"),
         normalize_text(F.col("description")).alias("description"),
         normalize_text(F.coalesce(F.col("food_category.description"), F.lit("unknown"))).alias("category"),
-        usda_nutrient_entries(F.col("food_nutrients"), unit_aware).alias("_entries"),
+        usda_measures(usda_nutrient_entries(F.col("food_nutrients"), unit_aware)).alias("_m"),
     )
-    measures = usda_measure_columns(F.col("_entries"))
+    measures = usda_measure_columns(F.col("_m"))
     cleaned = narrowed.select(
         F.lit(USDA).alias("source"), "food_id", "description", "category",
         *[_fill(measures[m.column], fill_missing).alias(m.column) for m in USDA_MEASURES],
@@ -97,10 +99,10 @@ def clean_off_rows(products: DataFrame, unit_aware: bool = False, fill_missing:
         product_category(F.col("categories_tags"), main).alias("category"),
         F.col("brands"),
         F.col("categories_tags"),
-        off_nutriment_entries(F.col("nutriments")).alias("_entries"),
+        off_measures(off_nutriment_entries(F.col("nutriments"))).alias("_m"),
         *extra,
     )
-    measures = off_measure_columns(F.col("_entries"), unit_aware)
+    measures = off_measure_columns(F.col("_m"), unit_aware)
     return narrowed.select(
         F.lit(OFF).alias("source"), "food_id", "description", "category", "brands", "categories_tags",
         *[_fill(measures[c], fill_missing).alias(c) for c in MEASURE_COLUMNS],

@@ -59,9 +59,21 @@ def shared_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/")
 
 
-# Version of the stored table and stream-state layout; raised when a stored schema changes,
-# so state written by an older layout is never read back.
-LAYOUT_VERSION = "layout2"
+def _code_version() -> str:
+    """Hash of this package's source: stored tables are keyed by the code that built them."""
+    digest = hashlib.sha1()
+    package = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    digest.update(name.encode("utf-8"))
+                    digest.update(f.read())
+    return digest.hexdigest()[:10]
+
+
+# Stored tables and stream state written by another version of the code are never read back.
+LAYOUT_VERSION = "code-" + _code_version()
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
