@@ -52,9 +52,16 @@ def _ordered_batch(batch: DataFrame, batch_id: int) -> DataFrame:
                             + F.col("_row_index")).drop("_file", "_row_index")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy("batch_id", *extra_partitions).parquet(path))
+
+
+STATE_BUCKETS = 64
+
+
+def _bucket(code) -> F.Column:
+    return F.pmod(F.xxhash64(code), F.lit(STATE_BUCKETS)).cast("int")
 
 
 def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -161,29 +168,36 @@ def stream_apply_off_edits(spark: SparkSession, root: str, stream_root: str | No
     """Apply the edit feed to the product table as a stream of upserts.
 
     The state table holds, per barcode, its winning version (deletes as tombstones so an
-    older edit arriving later cannot bring a product back). Each batch merges its distinct
-    edits with the current versions of the barcodes they touch; taking the latest version
-    is idempotent, so replays and repeated deliveries change nothing.
+    older edit arriving later cannot bring a product back), as merge-on-read partitions: a
+    batch writes only the new versions of the barcodes it touches, partitioned by batch and
+    by a hash bucket of the barcode, and reads back only the buckets it touches (partition
+    pruning). Taking the latest version is idempotent, so replays and repeated deliveries
+    change nothing.
     """
     base = stream_root or _stream_root(spark, root, "apply_off_edits")
     state = f"{base}/state"
     products = read_raw(spark, root, "off_products")
     empty_edits = spark.createDataFrame([], OFF_EDITS_SCHEMA).withColumn(ORD, F.lit(0).cast("long"))
     if not path_exists(spark, state):
-        _write_batch(latest_versions(versions(products, empty_edits)), state, -1)
+        initial = latest_versions(versions(products, empty_edits)).withColumn("_bucket", _bucket(F.col("code")))
+        _write_batch(initial, state, -1, ("_bucket",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         edits = _ordered_batch(batch, batch_id)
-        touched = edits.select("code").distinct()
-        current = (spark.read.parquet(state).where(F.col("batch_id") < batch_id).drop("batch_id")
-                   .join(touched, "code", "left_semi"))
+        touched = edits.select("code").distinct().withColumn("_bucket", _bucket(F.col("code")))
+        buckets = [r[0] for r in touched.select("_bucket").distinct().collect()]  # at most STATE_BUCKETS values
+        current = (spark.read.parquet(state)
+                   .where((F.col("batch_id") < batch_id) & F.col("_bucket").isin(buckets))
+                   .drop("batch_id")
+                   .join(touched, ["code", "_bucket"], "left_semi")
+                   .drop("_bucket"))
         incoming = versions(products.limit(0), edits)
-        merged = latest_versions(current.unionByName(incoming))
-        _write_batch(merged, state, batch_id)
+        merged = latest_versions(current.unionByName(incoming)).withColumn("_bucket", _bucket(F.col("code")))
+        _write_batch(merged, state, batch_id, ("_bucket",))
 
     stream = _file_stream(spark, root, "off_edits", OFF_EDITS_SCHEMA, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(handle), f"{base}/checkpoint")
-    final = latest_versions(spark.read.parquet(state).drop("batch_id"))
+    final = latest_versions(spark.read.parquet(state).drop("batch_id", "_bucket"))
     return final.where(F.col("action").isNull() | (F.col("action") != "delete")).select(*APPLY_COLUMNS)
 
 

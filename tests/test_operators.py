@@ -83,3 +83,17 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, keep_first(df, ["key"]).collect()))
     b = sorted(map(tuple, keep_first(df.repartition(17), ["key"]).collect()))
     assert a == b
+
+
+def test_file_order_spans_several_files(spark, tmp_path):
+    from nutrispark.sources.raw import RECIPE_LINES_SCHEMA, read_raw
+
+    # Made-up recipe lines, written as three files; file names sort in write order.
+    rows = [(i % 4, i, f"dish {i}", "sweets", str(i), float(i)) for i in range(30)]
+    path = tmp_path / "recipe_lines.parquet"
+    spark.createDataFrame(rows, RECIPE_LINES_SCHEMA).repartitionByRange(3, "line_no").write.parquet(str(path))
+    ordered = read_raw(spark, str(tmp_path), "recipe_lines").orderBy("_ord").select("line_no").collect()
+    assert [r.line_no for r in ordered] == list(range(30))
+    firsts = {r.dish_id: r.line_no for r in keep_first(read_raw(spark, str(tmp_path), "recipe_lines"),
+                                                       ["dish_id"]).collect()}
+    assert firsts == {0: 0, 1: 1, 2: 2, 3: 3}
