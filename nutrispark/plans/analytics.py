@@ -8,6 +8,7 @@ groups.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from itertools import combinations
 
@@ -59,11 +60,14 @@ def category_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cache_entries(stats: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Statistics as expiring key-value rows ``category:<name>:<stat>``; null stats get no row."""
+    """Statistics as expiring key-value rows ``category:<name>:<stat>``; null stats get no row.
+
+    ``run_ts`` is a UTC wall-clock time; ``expires_at`` is the instant 3600 s after it.
+    """
     stat_cols = ["count", "avg_energy_kcal", "avg_protein_g", "avg_vitamin_density"]
     long = stats.select("category", *[F.col(c).cast("double").alias(c) for c in stat_cols]).unpivot(
         ["category"], stat_cols, "stat", "value")
-    expires = F.lit(run_ts).cast("timestamp") + F.make_dt_interval(secs=F.lit(CACHE_TTL_SECONDS))
+    expires = F.timestamp_seconds(F.lit(calendar.timegm(run_ts.timetuple()) + CACHE_TTL_SECONDS))
     return (long.where(F.col("value").isNotNull())
             .select(F.concat(F.lit("category:"), F.col("category"), F.lit(":"), F.col("stat")).alias("key"),
                     "value", expires.alias("expires_at")))
@@ -76,7 +80,7 @@ def write_category_cache(stats: DataFrame, cache_path: str, run_ts: dt.datetime)
 
 def live_entries(cache: DataFrame, at: dt.datetime) -> DataFrame:
     """Entries a reader at time ``at`` may use: expired ones count as absent."""
-    return cache.where(F.col("expires_at") > F.lit(at).cast("timestamp"))
+    return cache.where(F.col("expires_at") > F.timestamp_seconds(F.lit(calendar.timegm(at.timetuple()))))
 
 
 def cache_category_stats(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

@@ -31,7 +31,8 @@ def surrogate_key(*parts: Column) -> Column:
 
 
 def _ts(run_ts: dt.datetime) -> Column:
-    return F.lit(run_ts).cast("timestamp_ntz")
+    """The run timestamp (UTC wall clock) as TIMESTAMP_NTZ, independent of any time-zone setting."""
+    return F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def dim_food(enriched: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -54,7 +55,7 @@ def dim_source(spark: SparkSession) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, run_ts: dt.datetime) -> DataFrame:
-    d = F.to_date(_ts(run_ts))
+    d = F.lit(run_ts.date())
     return spark.range(1).select(
         F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"),
         d.alias("full_date"),
@@ -68,7 +69,7 @@ def dim_date(spark: SparkSession, run_ts: dt.datetime) -> DataFrame:
 
 def fact_food_nutrition(enriched: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """One fact per enriched row; keys derived from the natural keys, measures copied."""
-    d = F.to_date(_ts(run_ts))
+    d = F.lit(run_ts.date())
     return enriched.select(
         surrogate_key(F.col("source"), F.col("food_id")).alias("nutrition_key"),
         surrogate_key(F.col("food_id")).alias("food_key"),

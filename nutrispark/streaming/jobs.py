@@ -213,7 +213,8 @@ def stream_daily_edit_counts(spark: SparkSession, root: str, stream_root: str |
     table = f"{base}/counts"
     spark.read.schema(OFF_EDITS_SCHEMA).parquet(raw_path(root, "off_edits"))
     edits = _source(spark, root, "off_edits", OFF_EDITS_SCHEMA, max_files_per_trigger)
-    counts = (edits.select("edit_id", F.to_date(F.col("edited_at")).alias("day"),
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("edited_at")) / F.lit(86_400_000_000)).cast("int"))
+    counts = (edits.select("edit_id", utc_day.alias("day"),
                            normalized_action(F.col("action")).alias("action"))
               .dropDuplicates(["edit_id"])
               .groupBy("day", "action").agg(F.count(F.lit(1)).alias("edits")))
