@@ -1,10 +1,10 @@
-"""Rounding half to even on the exact binary value of a double.
+"""Half-to-even rounding of means, exact and independent of summation order.
 
-``round(x, n)`` in Python rounds the exact value a double holds, so 2.675 (stored as
-2.67499999...) gives 2.67. Spark's ``bround`` rounds the shortest decimal form instead
-(2.68). To reproduce the exact rule with plain double arithmetic, x * 10^n is computed
-together with its rounding error (Dekker's error-free product); only when the rounded
-product lies exactly half-way between two integers does the sign of that error decide.
+A mean of doubles depends in its last bits on the order in which partitions are summed, so
+a mean that sits on a rounding tie (an average of 130.11 and 130.12, say) could round either
+way from one run or engine to the next. Here every value is summed as an exact integer
+count of 1e-10 units and the quotient is rounded half to even with an integer remainder
+test, so the rounded mean is the same whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -12,36 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPLIT = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
-
-
-def round_half_even(c: Column, digits: int) -> Column:
-    """Half-even rounding of the exact value of ``c`` to ``digits`` decimals (``digits`` <= 7)."""
-    scale = float(10 ** digits)
-    x = c.cast("double")
-    y = x * F.lit(scale)
-    t = x * F.lit(_SPLIT)
-    hi = t - (t - x)
-    lo = x - hi
-    err = (hi * F.lit(scale) - y) + lo * F.lit(scale)
-    fl = F.floor(y).cast("double")
-    frac = y - fl
-    tie_up = (err > 0) | ((err == 0) & (F.pmod(fl, F.lit(2.0)) == 1))
-    r = (F.when(frac < 0.5, fl).when(frac > 0.5, fl + 1)
-         .when(tie_up, fl + 1).otherwise(fl))
-    return F.when(F.isnan(x) | F.abs(x).isNull(), x).otherwise(r / F.lit(scale))
-
-
-def round_half_even_sql(expr: str, digits: int) -> str:
-    """The same rule as a DuckDB SQL expression over ``expr``."""
-    scale = float(10 ** digits)
-    x = f"CAST({expr} AS DOUBLE)"
-    y = f"({x} * {scale})"
-    t = f"({x} * {_SPLIT})"
-    hi = f"({t} - ({t} - {x}))"
-    lo = f"({x} - {hi})"
-    err = f"(({hi} * {scale} - {y}) + {lo} * {scale})"
-    fl = f"floor({y})"
-    frac = f"({y} - {fl})"
-    return (f"(CASE WHEN {frac} < 0.5 THEN {fl} WHEN {frac} > 0.5 THEN {fl} + 1 "
-            f"WHEN {err} > 0 OR ({err} = 0 AND abs({fl} % 2) = 1) THEN {fl} + 1 ELSE {fl} END) / {scale}")
+UNIT_SCALE = 10  # values are summed exactly in units of 1e-10
+
+
+def exact_units(c: Column) -> Column:
+    """A value as an exact integer count of 1e-10 units (for exact sums)."""
+    return F.round(c.cast("double") * F.lit(float(10 ** UNIT_SCALE))).cast("decimal(38,0)")
+
+
+def half_even_quotient(units: Column, count: Column, digits: int) -> Column:
+    """``units * 1e-10 / count`` rounded half to even to ``digits`` decimals, in exact integer arithmetic."""
+    n = count.cast("decimal(38,0)")
+    d = n * F.lit(10 ** (UNIT_SCALE - digits)).cast("decimal(38,0)")
+    q0 = F.floor(units / d).cast("decimal(38,0)")
+    r0 = units - q0 * d
+    q = F.when(r0 < 0, q0 - 1).when(r0 >= d, q0 + 1).otherwise(q0)
+    r = units - q * d
+    up = (r * 2 > d) | ((r * 2 == d) & (F.pmod(q, F.lit(2)) == 1))
+    rounded = F.when(up, q + 1).otherwise(q)
+    return F.when(n > 0, rounded.cast("double") / F.lit(float(10 ** digits)))
+
+
+def mean_half_even(c: Column, digits: int) -> Column:
+    """Mean of the non-null values of ``c`` rounded half to even, independent of summation order."""
+    return half_even_quotient(F.sum(exact_units(c)), F.count(c), digits)
+
+
+def mean_half_even_sql(expr: str, digits: int) -> str:
+    """The same aggregate as DuckDB SQL."""
+    units = f"sum(CAST(round(CAST({expr} AS DOUBLE) * {float(10 ** UNIT_SCALE)}) AS HUGEINT))"
+    d = f"(count({expr}) * CAST({10 ** (UNIT_SCALE - digits)} AS HUGEINT))"
+    q0 = f"({units} // {d})"
+    r0 = f"({units} - {q0} * {d})"
+    q = f"(CASE WHEN {r0} < 0 THEN {q0} - 1 WHEN {r0} >= {d} THEN {q0} + 1 ELSE {q0} END)"
+    r = f"({units} - {q} * {d})"
+    return (f"(CASE WHEN count({expr}) = 0 THEN NULL WHEN 2 * {r} > {d} OR (2 * {r} = {d} AND abs({q} % 2) = 1) "
+            f"THEN CAST({q} + 1 AS DOUBLE) ELSE CAST({q} AS DOUBLE) END / {float(10 ** digits)})")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nutrispark.catalog import MEASURE_COLUMNS
 from nutrispark.functions.categories import in_vocabulary, mapped_tags
-from nutrispark.functions.rounding import round_half_even
+from nutrispark.functions.rounding import mean_half_even
 from nutrispark.functions.text import collapse_ws, strip_ws
 from nutrispark.operators.dedup import keep_first
 from nutrispark.operators.limits import top_k_per_group
@@ -46,12 +46,16 @@ def _off_clean(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- category statistics and cache
 
 def category_stats_df(enriched: DataFrame) -> DataFrame:
-    """Count and half-even rounded means per non-null category (nulls skipped by the means)."""
+    """Count and half-even rounded means per non-null category (nulls skipped by the means).
+
+    Means are taken in exact decimal arithmetic, so a mean that sits on a rounding tie is
+    rounded the same way whatever the order in which partitions are summed.
+    """
     return (enriched.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("count"),
-        round_half_even(F.avg("energy_kcal"), 2).alias("avg_energy_kcal"),
-        round_half_even(F.avg("protein_g"), 2).alias("avg_protein_g"),
-        round_half_even(F.avg("vitamin_density"), 4).alias("avg_vitamin_density"),
+        mean_half_even(F.col("energy_kcal"), 2).alias("avg_energy_kcal"),
+        mean_half_even(F.col("protein_g"), 2).alias("avg_protein_g"),
+        mean_half_even(F.col("vitamin_density"), 4).alias("avg_vitamin_density"),
     ))
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from itertools import combinations
 
 from nutrispark.catalog import MEASURE_COLUMNS
-from nutrispark.functions.rounding import round_half_even_sql
+from nutrispark.functions.rounding import mean_half_even_sql
 from nutrispark.plans.staging_sql import ENRICHED_CTE, VOCAB_MAP, WS, norm, off_clean_sql
 
-STATS_COLUMNS = (f"{round_half_even_sql('avg(energy_kcal)', 2)} AS avg_energy_kcal, "
-                 f"{round_half_even_sql('avg(protein_g)', 2)} AS avg_protein_g, "
-                 f"{round_half_even_sql('avg(vitamin_density)', 4)} AS avg_vitamin_density")
+STATS_COLUMNS = (f"{mean_half_even_sql('energy_kcal', 2)} AS avg_energy_kcal, "
+                 f"{mean_half_even_sql('protein_g', 2)} AS avg_protein_g, "
+                 f"{mean_half_even_sql('vitamin_density', 4)} AS avg_vitamin_density")
 
 CATEGORY_STATS_SQL = ENRICHED_CTE + f"""SELECT category, count(*) AS count, {STATS_COLUMNS}
 FROM enriched WHERE category IS NOT NULL GROUP BY category"""

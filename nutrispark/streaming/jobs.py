@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrispark.functions.rounding import round_half_even
+from nutrispark.functions.rounding import exact_units, half_even_quotient
 from nutrispark.operators.dedup import keep_first
 from nutrispark.plans.edits import APPLY_COLUMNS, latest_versions, normalized_action, versions
 from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich, input_fingerprint
@@ -114,8 +114,9 @@ def stream_category_stats(spark: SparkSession, root: str, stream_root: str | Non
                           run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Per-category product statistics kept up to date from the cleaning stream.
 
-    Each batch adds its new rows' counts and sums to the running totals and stores the
-    result as that batch's snapshot (replayable), then refreshes the key-value table.
+    Each batch adds its new rows' counts and exact sums (integer units, so the result does
+    not depend on how rows fall into batches) to the running totals and stores the result
+    as that batch's snapshot (replayable), then refreshes the key-value table.
     """
     from nutrispark.plans.analytics import write_category_cache
 
@@ -124,17 +125,18 @@ def stream_category_stats(spark: SparkSession, root: str, stream_root: str | Non
 
     def stats_from(sums: DataFrame) -> DataFrame:
         return sums.select("category", F.col("n").alias("count"),
-                           round_half_even(F.col("s_energy") / F.col("n_energy"), 2).alias("avg_energy_kcal"),
-                           round_half_even(F.col("s_protein") / F.col("n_protein"), 2).alias("avg_protein_g"),
-                           round_half_even(F.col("s_density") / F.col("n_density"), 4).alias("avg_vitamin_density"))
+                           half_even_quotient(F.col("s_energy"), F.col("n_energy"), 2).alias("avg_energy_kcal"),
+                           half_even_quotient(F.col("s_protein"), F.col("n_protein"), 2).alias("avg_protein_g"),
+                           half_even_quotient(F.col("s_density"), F.col("n_density"), 4).alias("avg_vitamin_density"))
 
     def update(new_rows: DataFrame, batch_id: int) -> None:
         enriched = enrich(_empty_usda(spark), new_rows.drop("batch_id"))
         batch_sums = enriched.where(F.col("category").isNotNull()).groupBy("category").agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum("energy_kcal").alias("s_energy"), F.count("energy_kcal").alias("n_energy"),
-            F.sum("protein_g").alias("s_protein"), F.count("protein_g").alias("n_protein"),
-            F.sum("vitamin_density").alias("s_density"), F.count("vitamin_density").alias("n_density"))
+            F.sum(exact_units(F.col("energy_kcal"))).alias("s_energy"), F.count("energy_kcal").alias("n_energy"),
+            F.sum(exact_units(F.col("protein_g"))).alias("s_protein"), F.count("protein_g").alias("n_protein"),
+            F.sum(exact_units(F.col("vitamin_density"))).alias("s_density"),
+            F.count("vitamin_density").alias("n_density"))
         earlier = _earlier_batches(spark, sums_path, batch_id)
         if earlier is not None and earlier.limit(1).count() > 0:
             last = earlier.agg(F.max("batch_id")).first()[0]
