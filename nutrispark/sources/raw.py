@@ -163,9 +163,8 @@ def ingest_manifest(spark: SparkSession, root: str, tables: tuple[str, ...] = tu
         paths.append(path)
     listing = (spark.read.format("binaryFile").load(paths)
                .select(F.col("path"), F.col("length").alias("bytes")))
-    n = max(1, len(paths))
-    return (listing.repartition(n, "path")
-            .mapInPandas(_hash_files, "file string, bytes bigint, sha256 string"))
+    # Spread the files over the shuffle partitions (AQE coalesces them when there are few).
+    return listing.repartition("path").mapInPandas(_hash_files, "file string, bytes bigint, sha256 string")
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -198,3 +197,58 @@ def _hash_files(batches):
                     digest.update(chunk)
             out.append((posixpath.basename(parsed.path), int(size), digest.hexdigest()))
         yield pd.DataFrame(out, columns=["file", "bytes", "sha256"])
+
+
+# The reference-food JSON document: one object holding the food array, camel-case fields.
+USDA_DOCUMENT_SCHEMA = T.StructType([
+    T.StructField("FoundationFoods", T.ArrayType(T.StructType([
+        T.StructField("fdcId", T.LongType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("foodCategory", T.StructType([T.StructField("description", T.StringType())])),
+        T.StructField("foodNutrients", T.ArrayType(T.StructType([
+            T.StructField("nutrient", T.StructType([
+                T.StructField("name", T.StringType()),
+                T.StructField("unitName", T.StringType()),
+            ])),
+            T.StructField("amount", T.DoubleType()),
+        ]))),
+        T.StructField("publicationDate", T.StringType()),
+    ]))),
+])
+
+
+def read_usda_document(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Reference foods from the JSON document form: one row per element of ``FoundationFoods``.
+
+    The rows have the columns of the ``usda_foods`` table plus ``_ord`` (document rank and
+    array position). A multi-line JSON document is parsed by one task per file, so the rows
+    are redistributed over ``partitions`` tasks (default: the session's shuffle partitions)
+    right after the array is exploded.
+    """
+    doc = (spark.read.schema(USDA_DOCUMENT_SCHEMA).option("multiLine", True).json(path)
+           .withColumn("_file", F.col("_metadata.file_path")))
+    files = sorted(r[0] for r in doc.select("_file").distinct().collect())
+    rank = F.lit(0)
+    for i, f in enumerate(files):
+        rank = F.when(F.col("_file") == f, F.lit(i)).otherwise(rank)
+    foods = doc.select(rank.alias("_rank"), F.posexplode("FoundationFoods").alias("_pos", "f"))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return foods.select(
+        F.col("f.fdcId").alias("fdc_id"),
+        F.col("f.description").alias("description"),
+        F.col("f.foodCategory").alias("food_category"),
+        F.transform(F.col("f.foodNutrients"), lambda e: F.struct(
+            F.struct(e["nutrient"]["name"].alias("name"), e["nutrient"]["unitName"].alias("unit_name")).alias("nutrient"),
+            e["amount"].alias("amount"))).alias("food_nutrients"),
+        F.coalesce(F.to_date(F.col("f.publicationDate"), "M/d/yyyy"),
+                   F.to_date(F.col("f.publicationDate"), "yyyy-MM-dd")).alias("publication_date"),
+        (F.col("_rank").cast("long") * F.lit(FILE_RANK_SHIFT) + F.col("_pos")).alias(ORD),
+    ).repartition(n)
+
+
+def land_usda_document(spark: SparkSession, json_path: str, raw_root: str) -> DataFrame:
+    """Convert the JSON document into the ``usda_foods`` raw table (Parquet, file order kept)."""
+    rows = read_usda_document(spark, json_path).orderBy(ORD).drop(ORD)
+    out = raw_path(raw_root, "usda_foods")
+    rows.coalesce(1).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(USDA_FOODS_SCHEMA).parquet(out)

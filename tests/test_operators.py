@@ -97,3 +97,28 @@ def test_file_order_spans_several_files(spark, tmp_path):
     firsts = {r.dish_id: r.line_no for r in keep_first(read_raw(spark, str(tmp_path), "recipe_lines"),
                                                        ["dish_id"]).collect()}
     assert firsts == {0: 0, 1: 1, 2: 2, 3: 3}
+
+
+def test_reference_food_document_becomes_raw_rows(spark, tmp_path):
+    import json
+
+    from nutrispark.plans.staging import clean_usda
+    from nutrispark.sources.raw import read_usda_document
+
+    # A made-up document in the reference-food JSON layout.
+    doc = {"FoundationFoods": [
+        {"fdcId": 7, "description": " Kale ", "foodCategory": {"description": "Vegetables and Vegetable Products"},
+         "foodNutrients": [{"nutrient": {"name": "Energy", "unitName": "KCAL"}, "amount": 35.0},
+                           {"nutrient": {"name": "Protein", "unitName": "G"}, "amount": 2.9}],
+         "publicationDate": "4/24/2025"},
+        {"fdcId": 7, "description": "Kale again", "foodNutrients": []},
+        {"fdcId": 8, "description": "Oats", "foodCategory": None},
+    ]}
+    path = tmp_path / "foods.json"
+    path.write_text(json.dumps(doc, indent=2))
+    rows = read_usda_document(spark, str(path), partitions=2)
+    assert sorted(r._ord for r in rows.collect()) == [0, 1, 2]
+    cleaned = {r.food_id: r for r in clean_usda(rows).collect()}
+    assert set(cleaned) == {7, 8}
+    assert (cleaned[7].description, cleaned[7].energy_kcal, cleaned[7].protein_g) == ("kale", 35.0, 2.9)
+    assert cleaned[8].category == "unknown"
