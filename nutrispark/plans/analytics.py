@@ -337,3 +337,17 @@ def heavy_hitter_brands(spark: SparkSession, root: str, share: float = 0.01) ->
     return (counts.where(F.col("_c") >= F.lit(share * n))
             .select("brand", F.col("_c").cast("double").alias("approx_products"),
                     (F.col("_c") / F.lit(float(max(n, 1)))).alias("share")))
+
+
+def brand_category_share(spark: SparkSession, root: str) -> DataFrame:
+    """For each normalized brand, its products per category and their share of the brand's products.
+
+    Brands are split and normalized as in ``brand_nutrient_profile``; a product counts once
+    per distinct brand. Both counts are map-side combined aggregations, joined on the brand.
+    """
+    off = _off_clean(spark, root)
+    per = off.select(F.explode(brand_list(F.col("brands"))).alias("brand"), "category")
+    counts = per.groupBy("brand", "category").agg(F.count(F.lit(1)).alias("products"))
+    totals = per.groupBy("brand").agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(totals, "brand").select(
+        "brand", "category", "products", (F.col("products") / F.col("_total")).alias("share"))

@@ -99,3 +99,8 @@ COOCCURRENCE_SQL = OFF_CLEAN_CTE + f""", cats AS (
 one AS (SELECT food_id, unnest(cs) AS c FROM cats)
 SELECT a.c AS category_a, b.c AS category_b, count(*) AS products
 FROM one a JOIN one b ON a.food_id = b.food_id AND a.c < b.c GROUP BY a.c, b.c"""
+
+BRAND_CATEGORY_SHARE_SQL = OFF_CLEAN_CTE + f""", per AS (SELECT unnest({brand_parts('brands')}) AS brand, category FROM off_clean)
+SELECT brand, category, count(*) AS products,
+  count(*) / sum(count(*)) OVER (PARTITION BY brand) AS share
+FROM per GROUP BY brand, category"""

@@ -38,6 +38,7 @@ ORACLES: dict[str, str] = {
     "heavy_hitter_brands": analytics_sql.HEAVY_HITTER_BRANDS_SQL,
     "unmapped_category_tags": analytics_sql.UNMAPPED_TAGS_SQL,
     "category_cooccurrence": analytics_sql.COOCCURRENCE_SQL,
+    "brand_category_share": analytics_sql.BRAND_CATEGORY_SHARE_SQL,
     "balanced_sample": graph_sql.BALANCED_SAMPLE_SQL,
     "graph_census": graph_sql.GRAPH_CENSUS_SQL,
     "graph_vertices": graph_sql.GRAPH_VERTICES_SQL,
