@@ -126,3 +126,22 @@ def test_similar_names_match_all_pairs(spark, data_dir):
             expected.add((a, b))
     got = {(r.name_a, r.name_b) for r in similarity.similar_name_pairs(spark, root).collect()}
     assert got == expected
+
+
+def test_near_duplicates_match_python_grouping(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+
+    def name_key(s):
+        s = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.category(ch).startswith("M"))
+        return " ".join(s.split())
+
+    groups = {}
+    for r in staging.clean_off_products(spark, root).collect():
+        if r.description == "unknown product" or r.brands is None or not r.brands.strip():
+            continue
+        key = (name_key(r.description), " ".join(r.brands.split(",")[0].split()).lower())
+        groups.setdefault(key, set()).add(r.food_id)
+    expected = {k: (len(v), min(v), max(v)) for k, v in groups.items() if len(v) >= 2}
+    got = {(r.name_key, r.brand_key): (r.products, r.min_code, r.max_code)
+           for r in similarity.near_duplicate_products(spark, root).collect()}
+    assert got == expected

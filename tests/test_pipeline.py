@@ -150,3 +150,27 @@ def test_recipe_totals_and_missing_lines(spark, root):
 def test_category_stats_cache_keys(spark, root):
     keys = {r.key for r in analytics.cache_category_stats(spark, root).collect()}
     assert "category:fats and oils:count" in keys and "category:unknown:avg_vitamin_density" in keys
+
+
+def test_full_runs_are_repeatable(spark, root, tmp_path):
+    import datetime as dt
+
+    run_ts = dt.datetime(2025, 3, 4, 5, 6, 7)
+    first = {r.object: r.rows for r in warehouse.warehouse_full_run(spark, root, run_ts, str(tmp_path / "wh")).collect()}
+    again = {r.object: r.rows for r in warehouse.warehouse_full_run(spark, root, run_ts, str(tmp_path / "wh")).collect()}
+    assert first == again
+    assert first["fact_food_nutrition"] == 8 and first["snapshot"] == 8 and first["dim_date"] == 1
+    versions = warehouse.read_snapshot(spark, str(tmp_path / "wh" / "snapshots"), "20250304_050607")
+    assert versions.count() == 8
+    graph_counts = {r.object: r.rows for r in graph.food_graph_full_run(spark, root, run_ts).collect()}
+    assert graph_counts["edges"] == 167 and graph_counts["graph_census"] == 1
+
+
+def test_sampled_graph(spark, root):
+    sampled = graph.food_graph_full_run(spark, root, per_source=2, total=3)
+    counts = {r.object: r.rows for r in sampled.collect()}
+    vertices, _ = graph.stored_graph(spark, root, per_source=2, total=3)
+    foods = [r.name for r in vertices.where(F.col("label") == "Food").collect()]
+    # First two rows of each source in stored order, sources by name, then the first three.
+    assert sorted(foods) == ["001", "002", "1"]
+    assert counts["vertices"] == vertices.count()
