@@ -19,7 +19,7 @@ from nutrispark.operators.dedup import keep_first
 from nutrispark.plans.edits import APPLY_COLUMNS, latest_versions, normalized_action, versions
 from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich, input_fingerprint
 from nutrispark.session import work_dir
-from nutrispark.sources.raw import FILE_RANK_SHIFT, OFF_EDITS_SCHEMA, OFF_PRODUCTS_SCHEMA, ORD, raw_path, read_raw
+from nutrispark.sources.raw import OFF_EDITS_SCHEMA, OFF_PRODUCTS_SCHEMA, ORD, raw_path, read_raw
 from nutrispark.sources.store import path_exists
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -42,14 +42,22 @@ def _file_stream(spark: SparkSession, root: str, table: str, schema, max_files_p
         "_file", F.col("_metadata.file_path"))
 
 
+# Stream order key: batch number (19 bits), file within the batch (10 bits), row within the
+# file (32 bits); it stays below 2**61, the source-rank bit of the enriched order.
+_BATCH_SHIFT = 1 << 42
+_FILE_SHIFT = 1 << 32
+
+
 def _ordered_batch(batch: DataFrame, batch_id: int) -> DataFrame:
     """Order within the stream: batch number in the high bits, then the file and row position."""
-    files = sorted(r[0] for r in batch.select("_file").distinct().collect())
+    files = sorted(r[0] for r in batch.select("_file").distinct().collect())  # at most maxFilesPerTrigger
+    if batch_id >= (1 << 19) or len(files) > (1 << 10):
+        raise ValueError("stream order key exhausted: too many batches or files in one batch")
     rank = F.lit(0)
     for i, f in enumerate(files):
         rank = F.when(F.col("_file") == f, F.lit(i)).otherwise(rank)
-    return batch.withColumn(ORD, (F.lit(batch_id) * F.lit(1 << 20) + rank) * F.lit(FILE_RANK_SHIFT)
-                            + F.col("_row_index")).drop("_file", "_row_index")
+    return batch.withColumn(ORD, F.lit(batch_id).cast("long") * F.lit(_BATCH_SHIFT)
+                            + rank.cast("long") * F.lit(_FILE_SHIFT) + F.col("_row_index")).drop("_file", "_row_index")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
