@@ -20,7 +20,7 @@ from nutrispark.operators.limits import balanced_sample
 from nutrispark.plans.staging import ENRICHED_COLUMNS, enriched_table, input_fingerprint
 from nutrispark.session import work_dir
 from nutrispark.sources.raw import ORD
-from nutrispark.sources.store import current_version_path, materialize, read_table, replace_table
+from nutrispark.sources.store import current_version_path, materialize, read_table, replace_tables
 
 NUMERIC_COLUMNS: tuple[str, ...] = (*MEASURE_COLUMNS, "total_vitamins", "vitamin_density")
 VERTEX_SCHEMA = "id string, label string, name string, description string, food_type string, category string, unit string"
@@ -111,8 +111,9 @@ def write_graph(rows: DataFrame, graph_root: str) -> tuple[DataFrame, DataFrame]
     read by both writes.
     """
     rows = materialize(rows, "graph-rows")
-    vertices = replace_table(build_vertices(rows), f"{graph_root}/vertices", ["label"])
-    edges = replace_table(build_edges(rows), f"{graph_root}/edges", ["type"])
+    stored = replace_tables({"vertices": (build_vertices(rows), f"{graph_root}/vertices", ["label"]),
+                             "edges": (build_edges(rows), f"{graph_root}/edges", ["type"])})
+    vertices, edges = stored["vertices"], stored["edges"]
     return vertices.select(*[c.split()[0] for c in VERTEX_SCHEMA.split(", ")]), edges.select(*EDGE_COLUMNS)
 
 

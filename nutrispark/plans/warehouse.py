@@ -18,7 +18,7 @@ from nutrispark.operators.dedup import keep_first
 from nutrispark.plans.staging import enriched_table, input_fingerprint
 from nutrispark.session import work_dir
 from nutrispark.sources.raw import ORD
-from nutrispark.sources.store import current_version_path, read_table, replace_table
+from nutrispark.sources.store import current_version_path, read_table, replace_table, replace_tables
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 STAR_TABLES = ("dim_food", "dim_category", "dim_source", "dim_date", "fact_food_nutrition")
@@ -95,7 +95,8 @@ def build_star(spark: SparkSession, enriched: DataFrame, run_ts: dt.datetime) ->
 def write_star(spark: SparkSession, enriched: DataFrame, warehouse_root: str, run_ts: dt.datetime) -> dict[str, DataFrame]:
     """Replace the whole star under ``warehouse_root``; returns the committed tables."""
     star = build_star(spark, enriched, run_ts)
-    return {name: replace_table(df, f"{warehouse_root.rstrip('/')}/{name}") for name, df in star.items()}
+    root = warehouse_root.rstrip("/")
+    return replace_tables({name: (df, f"{root}/{name}", None) for name, df in star.items()})
 
 
 def read_star(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:

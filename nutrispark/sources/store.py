@@ -96,3 +96,16 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     spark = df.sparkSession
     write_table(df, path, partition_by)
     return read_table(spark, path)
+
+
+def replace_tables(tables: dict[str, tuple[DataFrame, str, list[str] | None]], threads: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables as concurrent Spark jobs; returns the committed tables by name.
+
+    Each entry is ``name -> (df, path, partition_by)``. Small tables (dimensions) then share
+    the cluster with the large one instead of waiting for it.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+        futures = {name: pool.submit(replace_table, df, path, part) for name, (df, path, part) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
