@@ -167,8 +167,11 @@ def top_protein_per_category(spark: SparkSession, root: str, k: int = 5) -> Data
 def nutrient_rank_within_category(spark: SparkSession, root: str) -> DataFrame:
     """Percent rank of sugar within the category: rows strictly below / (rows - 1).
 
-    Ranks are computed over the distinct (category, sugar) values with their counts, so a
-    category holding most rows is ranked as a short list of values, then joined back.
+    Ranks are computed over the distinct (category, sugar) values with their counts (a
+    map-side combined aggregation), then joined back. A category's window therefore holds
+    one row per distinct sugar value, not per food: measured amounts carry a few decimals
+    over a bounded range, so that list stays bounded even when the category holds a third of
+    all rows; the join back on (category, value) is split by adaptive skew handling.
     """
     e = _enriched(spark, root).select("source", "food_id", "category", "sugar_g")
     counts = e.groupBy("category", "sugar_g").agg(F.count(F.lit(1)).alias("_c"))
