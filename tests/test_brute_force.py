@@ -145,3 +145,60 @@ def test_near_duplicates_match_python_grouping(spark, data_dir):
     got = {(r.name_key, r.brand_key): (r.products, r.min_code, r.max_code)
            for r in similarity.near_duplicate_products(spark, root).collect()}
     assert got == expected
+
+
+def test_links_to_reference_foods_are_nearest_within_category(spark, data_dir):
+    from nutrispark.plans.similarity import PROFILE
+
+    root = f"{data_dir}/sf0.001"
+    rows = staging.enrich_and_merge_foods(spark, root).collect()
+    usda = [r for r in rows if r.source == "USDA"]
+    links = {r.off_food_id: r for r in similarity.link_off_to_usda(spark, root).collect()}
+    products = [r for r in rows if r.source == "OpenFoodFacts"]
+    assert set(links) == {p.food_id for p in products}
+
+    def dist(a, b):
+        return sum(((getattr(a, c) or 0.0) - (getattr(b, c) or 0.0)) ** 2 for c in PROFILE) ** 0.5
+
+    for p in products:
+        same = [u for u in usda if u.category == p.category] or usda
+        assert abs(links[p.food_id].distance - min(dist(p, u) for u in same)) < 1e-9
+
+
+def test_landing_keeps_every_row_in_order(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    counts = {r.table: r.rows for r in staging.land_raw_sources_query(spark, root, str(tmp_path)).collect()}
+    for table in raw.RAW_SCHEMAS:
+        assert counts[table] == pq.ParquetFile(f"{root}/{table}.parquet").metadata.num_rows
+    from nutrispark.sources.store import read_table
+
+    landed = [r.edit_id for r in read_table(spark, str(tmp_path / "off_edits")).orderBy("_ord").collect()]
+    assert landed == [r["edit_id"] for r in _rows(root, "off_edits")]
+
+
+def test_category_components_match_union_find(spark, data_dir):
+    from nutrispark.catalog import tag_to_category
+    from nutrispark.plans import analytics
+
+    root = f"{data_dir}/sf0.01"
+    vocab = tag_to_category()
+    pairs, nodes = {}, set()
+    for r in staging.clean_off_products(spark, root).collect():
+        cats = sorted({vocab[t] for t in r.categories_tags or [] if t in vocab})
+        nodes.update(cats)
+        for a, b in itertools.combinations(cats, 2):
+            pairs[(a, b)] = pairs.get((a, b), 0) + 1
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for (a, b), n in pairs.items():
+        if n >= 5:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    expected = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
+    got = {r.category: r.component for r in analytics.category_components(spark, root).collect()}
+    assert got == expected

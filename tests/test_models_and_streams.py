@@ -66,3 +66,12 @@ def test_streams_resume_without_repeating_rows(spark, data_dir, tmp_path):
     first = jobs.stream_clean_off_products(spark, root, target).count()
     again = jobs.stream_clean_off_products(spark, root, target).count()
     assert first == again == staging.clean_off_products(spark, root).count()
+
+
+def test_kmeans_assigns_every_food_deterministically(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first = {(r.source, r.food_id): r.cluster for r in learning.kmeans_nutrient_clusters(spark, root, k=4).collect()}
+    again = {(r.source, r.food_id): r.cluster for r in learning.kmeans_nutrient_clusters(spark, root, k=4).collect()}
+    assert first == again
+    assert len(first) == staging.enrich_and_merge_foods(spark, root).count()
+    assert set(first.values()) <= {0, 1, 2, 3}
