@@ -21,8 +21,3 @@ def keep_first(df: DataFrame, keys: list[str], order: str = ORD) -> DataFrame:
             .agg(F.min_by(packed, F.col(order)).alias("_first"))
             .select(*keys, *[F.col("_first")[c].alias(c) for c in rest])
             .select(*df.columns))
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows repeated in full counted once (a map-side combined aggregation)."""
-    return df.dropDuplicates()

@@ -156,10 +156,6 @@ def build_enriched(spark: SparkSession, root: str, unit_aware: bool = False, off
     return enrich(usda, first_rows(off, off_cap), unit_aware)
 
 
-def without_order(df: DataFrame) -> DataFrame:
-    return df.drop(ORD)
-
-
 def run_staging(spark: SparkSession, raw_root: str, staged_root: str, unit_aware: bool = False,
                 off_cap: int = 0) -> DataFrame:
     """Write the staged reference-food, product and enriched tables; return the enriched rows.

@@ -79,8 +79,3 @@ LAYOUT_VERSION = "code-" + _code_version()
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared root for tables written by this library."""
     return "/".join([shared_root(spark), "nutrispark", LAYOUT_VERSION, *parts])
-
-
-def input_token(path: str) -> str:
-    """A short stable token naming an input root, used to keep outputs of different inputs apart."""
-    return hashlib.sha1(os.path.normpath(path).encode("utf-8")).hexdigest()[:12]

@@ -240,8 +240,8 @@ def read_usda_document(spark: SparkSession, path: str, partitions: int | None =
         F.transform(F.col("f.foodNutrients"), lambda e: F.struct(
             F.struct(e["nutrient"]["name"].alias("name"), e["nutrient"]["unitName"].alias("unit_name")).alias("nutrient"),
             e["amount"].alias("amount"))).alias("food_nutrients"),
-        F.coalesce(F.to_date(F.col("f.publicationDate"), "M/d/yyyy"),
-                   F.to_date(F.col("f.publicationDate"), "yyyy-MM-dd")).alias("publication_date"),
+        F.to_date(F.coalesce(F.try_to_timestamp(F.col("f.publicationDate"), F.lit("M/d/yyyy")),
+                             F.try_to_timestamp(F.col("f.publicationDate"), F.lit("yyyy-MM-dd")))).alias("publication_date"),
         (F.col("_rank").cast("long") * F.lit(FILE_RANK_SHIFT) + F.col("_pos")).alias(ORD),
     ).repartition(n)
 

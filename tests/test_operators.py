@@ -122,3 +122,33 @@ def test_reference_food_document_becomes_raw_rows(spark, tmp_path):
     assert set(cleaned) == {7, 8}
     assert (cleaned[7].description, cleaned[7].energy_kcal, cleaned[7].protein_g) == ("kale", 35.0, 2.9)
     assert cleaned[8].category == "unknown"
+
+
+def test_landing_the_reference_food_document(spark, tmp_path):
+    import json
+
+    from nutrispark.sources.raw import land_usda_document
+
+    # A made-up one-food document.
+    doc = {"FoundationFoods": [{"fdcId": 9, "description": "Pear", "foodNutrients": [
+        {"nutrient": {"name": "Energy", "unitName": "KCAL"}, "amount": 57.0}], "publicationDate": "2025-04-24"}]}
+    path = tmp_path / "doc.json"
+    path.write_text(json.dumps(doc))
+    rows = land_usda_document(spark, str(path), str(tmp_path / "raw")).collect()
+    assert [(r.fdc_id, r.description, str(r.publication_date)) for r in rows] == [(9, "Pear", "2025-04-24")]
+
+
+def test_expired_cache_entries_are_absent(spark):
+    import datetime as dt
+
+    from nutrispark.plans.analytics import cache_entries, live_entries
+
+    stats = spark.createDataFrame([("sweets", 3, 1.5, None, 0.25)],
+                                  "category string, count long, avg_energy_kcal double, avg_protein_g double, "
+                                  "avg_vitamin_density double")
+    run = dt.datetime(2025, 1, 1)
+    entries = cache_entries(stats, run)
+    assert {r.key for r in entries.collect()} == {"category:sweets:count", "category:sweets:avg_energy_kcal",
+                                                 "category:sweets:avg_vitamin_density"}
+    assert live_entries(entries, run + dt.timedelta(seconds=3599)).count() == 3
+    assert live_entries(entries, run + dt.timedelta(seconds=3600)).count() == 0
