@@ -152,3 +152,19 @@ def test_expired_cache_entries_are_absent(spark):
                                                  "category:sweets:avg_vitamin_density"}
     assert live_entries(entries, run + dt.timedelta(seconds=3599)).count() == 3
     assert live_entries(entries, run + dt.timedelta(seconds=3600)).count() == 0
+
+
+def test_table_versions_commit_atomically(spark, tmp_path):
+    from nutrispark.sources.store import VERSION_PREFIX, read_table, replace_table, write_table
+
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    assert read_table(spark, path).count() == 3
+    # A write stopped midway leaves a version folder without _SUCCESS; readers skip it.
+    spark.range(10).write.parquet(f"{path}/{VERSION_PREFIX}99999999999999999999999-stopped")
+    import os
+
+    os.remove(f"{path}/{VERSION_PREFIX}99999999999999999999999-stopped/_SUCCESS")
+    assert read_table(spark, path).count() == 3
+    write_table(spark.range(5), path)
+    assert read_table(spark, path).count() == 5
