@@ -29,7 +29,7 @@ from nutrispark.operators.dedup import keep_first
 from nutrispark.operators.limits import first_rows
 from nutrispark.session import work_dir
 from nutrispark.sources.raw import ORD, RAW_SCHEMAS, raw_path, read_raw
-from nutrispark.sources.store import current_version_path, list_children, read_table, replace_table
+from nutrispark.sources.store import current_version_path, file_stamps, read_table, replace_table
 
 USDA_COLUMNS: list[str] = ["source", "food_id", "description", "category",
                            *[m.column for m in USDA_MEASURES]]
@@ -177,12 +177,11 @@ def run_staging(spark: SparkSession, raw_root: str, staged_root: str, unit_aware
 
 
 def input_fingerprint(spark: SparkSession, root: str, tables: tuple[str, ...]) -> str:
-    """Token of the input files' names and sizes, so staged tables of changed inputs are not reused."""
+    """Token of the input files' names, sizes and modification times, so tables built from
+    other or changed inputs are never reused."""
     parts = [root.rstrip("/")]
     for table in tables:
-        path = raw_path(root, table)
-        children = list_children(spark, path)
-        parts.append(f"{table}:{sorted((n, size) for n, _, size in children)}")
+        parts.append(f"{table}:{file_stamps(spark, raw_path(root, table))}")
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 

@@ -32,6 +32,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(name, length, modification time) of the files at or directly under ``path``."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted((s.getPath().getName(), int(s.getLen()), int(s.getModificationTime()))
+                  for s in fs.listStatus(jpath) if not s.isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     """(name, is_directory, length) of the entries directly under ``path``; empty if it does not exist."""
     fs, jpath = _fs(spark, path)
