@@ -88,3 +88,51 @@ OUTLIERS_SQL = ENRICHED_CTE + f"""SELECT source, food_id, reasons FROM (
       ('macros_over_100', 'coalesce(protein_g + fat_g + carbohydrate_g + fiber_g > 100, false)'),
       ('density_over_100', 'coalesce(vitamin_density > 100, false)'),
   )} AS reasons FROM enriched) WHERE len(reasons) > 0"""
+
+
+def name_from_text_sql(s: str) -> str:
+    """The name rules for text that may hold JSON, as a DuckDB expression over column ``s``."""
+    wrapped = f"((starts_with({s}, '[') AND ends_with({s}, ']')) OR (starts_with({s}, '{{') AND ends_with({s}, '}}')))"
+    ok = f"({wrapped} AND json_valid({s}))"
+    j = f"(CASE WHEN {ok} THEN CAST({s} AS JSON) END)"
+
+    def pick(cond: str) -> str:
+        return (f"list_filter(objs, lambda e: {cond} length(json_extract_string(e, '$.text')) > 0)[1]->>'text'")
+
+    return f"""(CASE WHEN {s} IS NULL THEN NULL WHEN NOT {ok} THEN {s}
+  WHEN json_type({j}) = 'OBJECT' THEN
+    CASE WHEN json_exists({j}, '$.text') THEN json_extract_string({j}, '$.text')
+         WHEN json_type({j}, '$.main') = 'VARCHAR' THEN json_extract_string({j}, '$.main')
+         WHEN json_type({j}, '$.en') = 'VARCHAR' THEN json_extract_string({j}, '$.en') END
+  ELSE (SELECT coalesce({pick("json_extract_string(e, '$.lang') = 'main' AND")},
+                        {pick("json_extract_string(e, '$.lang') = 'en' AND")}, {pick("")})
+        FROM (SELECT list_filter(TRY_CAST({j} AS JSON[]), lambda e: json_type(e) = 'OBJECT') AS objs))
+  END)"""
+
+
+PARSE_NAMES_SQL = f"""SELECT edit_id, {name_from_text_sql('product_name')} AS name
+FROM (SELECT DISTINCT ON (edit_id) * FROM off_edits)"""
+
+
+def _product_name_sql(col: str) -> str:
+    def first(cond: str) -> str:
+        return f"(list_filter({col}, lambda e: length(e.text) > 0 AND {cond})[1]).text"
+    main, en, any_lang = first("e.lang = 'main'"), first("e.lang = 'en'"), first("true")
+    return f"coalesce({main}, {en}, {any_lang})"
+
+
+APPLIED_PRODUCTS_SQL = f"""WITH v AS (
+  SELECT code, last_modified AS t, 0 AS p, row_number() OVER () AS tie, NULL AS action, 'product' AS origin,
+    {_product_name_sql('product_name')} AS name, brands, categories_tags, nutriments
+  FROM off_products
+  UNION ALL
+  SELECT code, edited_at, 1, edit_id, {ACTION}, 'edit', {name_from_text_sql('product_name')}, brands,
+    categories_tags, nutriments
+  FROM (SELECT DISTINCT ON (edit_id) * FROM off_edits)),
+w AS (SELECT code, arg_max(struct_pack(action := action, origin := origin, name := name, brands := brands,
+                                       categories_tags := categories_tags, nutriments := nutriments, t := t),
+                           struct_pack(t := t, p := p, tie := tie)) AS win
+      FROM v GROUP BY code)
+SELECT code, win.name AS name, win.brands AS brands, win.categories_tags AS categories_tags,
+  win.nutriments AS nutriments, win.t AS changed_at, win.origin AS origin
+FROM w WHERE win.action IS NULL OR win.action <> 'delete'"""

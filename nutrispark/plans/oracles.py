@@ -58,6 +58,8 @@ ORACLES: dict[str, str] = {
     "edit_history_per_product": edits_sql.EDIT_HISTORY_SQL,
     "duplicate_code_report": edits_sql.DUPLICATE_CODES_SQL,
     "apply_edits_diff": edits_sql.EDITS_DIFF_SQL,
+    "parse_name_variants": edits_sql.PARSE_NAMES_SQL,
+    "apply_off_edits": edits_sql.APPLIED_PRODUCTS_SQL,
     "validate_off_products": edits_sql.VALIDATE_OFF_PRODUCTS_SQL,
     "validate_usda_foods": edits_sql.VALIDATE_USDA_FOODS_SQL,
     "flag_outliers": edits_sql.OUTLIERS_SQL,

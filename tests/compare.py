@@ -18,12 +18,12 @@ def normalize(value, digits: int = 6):
         return float(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if hasattr(value, "asDict"):  # a Spark struct: compare as field -> value pairs
+        return normalize(value.asDict(), digits)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, normalize(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return normalize(value.asDict(), digits)
     return value
 
 
