@@ -1,34 +1,41 @@
-"""Connected components by iterative minimum-label propagation over edge tables."""
+"""Connected components by minimum-label propagation with pointer jumping over edge tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nutrispark.sources.store import materialize
+from nutrispark.sources.store import discard, materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every node with the smallest node id reachable from it (its own id if isolated).
+def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id reachable from it: ``id, component``.
 
-    ``nodes(id)``, ``edges(src, dst)`` are treated as undirected. Each round is one join and
-    one aggregation; each round's labels are written once to the session's shared
-    checkpoint folder, which cuts the lineage and survives the loss of an executor.
-    Stops when no label changes.
+    ``nodes(id)`` names nodes that may have no edge and then stand alone; without it only the
+    ends of edges are labelled. ``edges(src, dst)`` are undirected. Each pass takes the smallest
+    label among a node's neighbours and then the label of that label, so long chains shorten
+    quickly; it runs until no label changes. Labels are written to the shared checkpoint folder
+    after each pass, which cuts the lineage and survives the loss of an executor.
     """
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct())
-    labels = nodes.select("id").distinct().withColumn("component", F.col("id"))
-    for _ in range(max_iterations):
-        incoming = (und.join(labels.select(F.col("id").alias("b"), F.col("component").alias("_l")), "b")
-                    .groupBy(F.col("a").alias("id")).agg(F.min("_l").alias("_in")))
-        updated = (labels.join(incoming, "id", "left")
-                   .select("id", F.least(F.col("component"), F.coalesce(F.col("_in"), F.col("component")))
-                           .alias("component"), (F.col("_in") < F.col("component")).alias("_changed")))
-        updated = materialize(updated, "components")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "component")
-        if changed == 0:
+    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    both = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))).where("a != b").distinct()
+    both = materialize(both, "edges")
+    labels = materialize(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("low"))
+                         .select("id", F.least("id", "low").alias("component")), "components")
+    while True:
+        near = (both.join(labels.select(F.col("id").alias("b"), "component"), "b")
+                .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("low")))
+        nearest = labels.join(near, "id").select("id", "component", F.least("component", "low").alias("low"))
+        jump = labels.select(F.col("id").alias("low"), F.col("component").alias("lower"))
+        update = materialize(nearest.join(jump, "low").select(
+            "id", F.col("lower").alias("component"), (F.col("lower") != F.col("component")).alias("changed")), "components")
+        discard(labels)
+        labels = update
+        if labels.where("changed").isEmpty():
             break
-    return labels
+    discard(both)
+    labels = labels.select("id", "component")
+    if nodes is None:
+        return labels
+    return (nodes.select("id").distinct().join(labels, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))

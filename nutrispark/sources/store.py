@@ -85,6 +85,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current)
 
 
+_materialized: set[str] = set()
+
+
 def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``df`` once into a fresh table under the shared checkpoint root and read it back.
 
@@ -96,8 +99,23 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
 
     spark = df.sparkSession
     path = work_dir(spark, "materialized", f"{label}-{new_version()}")
+    schema = df.schema
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    _materialized.add(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a DataFrame that ``materialize`` returned in this process.
+
+    For steps that nothing reads any more; anything else is left alone.
+    """
+    for path in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+        made = next((p for p in _materialized if path.endswith(p.split(":", 1)[-1].lstrip("/"))), None)
+        if made:
+            fs, jpath = _fs(df.sparkSession, made)
+            fs.delete(jpath, True)
+            _materialized.discard(made)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
