@@ -91,7 +91,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_domains(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DomainModel:
     """Fit the classifier on at most ``documents`` labelled rows, chosen by a hash of their ids."""
     chosen = labelled.orderBy(F.xxhash64("_id"), "_tag").limit(documents).withColumn("check", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(4)) == 0)
-    chosen = materialize(chosen.repartition(16, "_id"), "labelled")
+    chosen = materialize(chosen.repartition("_id", "_tag"), "labelled")
     kinds = len(DOMAINS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
