@@ -79,7 +79,7 @@ def hashed_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.
         cells = np.zeros(2 ** bits, np.int64)
         for batch in batches:
             for values in hashes(batch):
-                cells += np.bincount((values >> np.uint64(64 - bits)).astype(np.int64), minlength=len(cells))
+                np.add.at(cells, (values >> np.uint64(64 - bits)).astype(np.int64), 1)
         parts = [(i, part) for i, part in enumerate(cells.astype(np.uint32).reshape(-1, 2 ** part_bits)) if part.any()]
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()),
