@@ -25,7 +25,7 @@ WORDS = 5
 PERCENT = 75
 COUNT_BITS = 20
 RANGES = 16
-SLICE = 2 ** 22
+SLICE = 2 ** 21
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -34,15 +34,14 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
     Words are runs of anything but ASCII white space. A text of one to four words has one n-gram
     with all of them; without words the set is empty.
     """
-    words = [(t or "").encode("utf-8").lower().split() for t in texts]
-    plain = [b" ".join(w) for w in words]
-    for part in slices_by_size([len(p) + 1 for p in plain], SLICE):
-        buffer = np.frombuffer(b"\n".join(plain[part]) + b"\n", np.uint8)
+    for part in slices_by_size([len(t or "") + 1 for t in texts], SLICE):
+        words = [(t or "").encode("utf-8").lower().split() for t in texts[part]]
+        buffer = np.frombuffer(b"\n".join([b" ".join(w) for w in words]) + b"\n", np.uint8)
         ends = np.flatnonzero((buffer == 32) | (buffer == 10))
         starts = np.concatenate([[0], ends[:-1] + 1])
         first = 0
         hashes = SubstringHashes(buffer)
-        for text_words in words[part]:
+        for text_words in words:
             n = len(text_words)
             last = first + max(n, 1)
             if n == 0:

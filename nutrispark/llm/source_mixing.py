@@ -29,21 +29,20 @@ TRAINING_DOCUMENTS = 20_000
 EPOCHS = 1.25
 WORD_BITS = 18
 SIGNIFICANT = 4.0
-SLICE = 2 ** 22
+SLICE = 2 ** 21
 
 
 def word_cells(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(cells, owner, sizes) for runs of texts: the hash cells of each text's different words, lower-cased, the
     place of that text in the run, and the number of all words of each text."""
-    words = [(t or "").lower().encode("utf-8").split() for t in texts]
-    plain = [b" ".join(w) for w in words]
-    for part in slices_by_size([len(p) + 1 for p in plain], SLICE):
-        buffer = np.frombuffer(b"\n".join(plain[part]) + b"\n", np.uint8)
+    for part in slices_by_size([len(t or "") + 1 for t in texts], SLICE):
+        words = [(t or "").lower().encode("utf-8").split() for t in texts[part]]
+        buffer = np.frombuffer(b"\n".join([b" ".join(w) for w in words]) + b"\n", np.uint8)
         ends = np.flatnonzero((buffer == 32) | (buffer == 10))
         starts = np.concatenate([[0], ends[:-1] + 1])
         full = ends > starts
         cells = (SubstringHashes(buffer).of(starts[full], ends[full]) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-        sizes = np.array([len(w) for w in words[part]])
+        sizes = np.array([len(w) for w in words])
         different = np.sort(np.repeat(np.arange(len(sizes)) << WORD_BITS, sizes) | cells)
         different = different[np.append(True, different[1:] != different[:-1])] if len(different) else different
         yield different & (2 ** WORD_BITS - 1), different >> WORD_BITS, sizes
