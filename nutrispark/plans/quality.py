@@ -67,7 +67,7 @@ def _path(spark: SparkSession, root: str, name: str) -> str:
 
 def validate_off_products(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
     df = repeated(read_raw(spark, root, "off_products"), "code")
-    fmt_ok = F.col("code").rlike("^[0-9]{12,13}$")
+    fmt_ok = F.col("code").rlike(r"\A[0-9]{12,13}\z")
     checked = df.withColumn("reasons", reasons(
         ("code_format", ~fmt_ok | F.col("code").isNull()),
         ("code_check_digit", fmt_ok & ~ean_check_digit_ok(F.col("code"))),

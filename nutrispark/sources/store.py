@@ -32,6 +32,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(name, length, modification time) of the files at or directly under ``path``."""
     fs, jpath = _fs(spark, path)
@@ -51,7 +56,8 @@ def list_children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]
 
 def new_version() -> str:
     """A version label that sorts after every earlier one written from this clock."""
-    return time.strftime("%Y%m%d%H%M%S", time.gmtime()) + f"{time.time_ns() % 1_000_000_000:09d}-" + uuid.uuid4().hex[:8]
+    seconds, nanoseconds = divmod(time.time_ns(), 1_000_000_000)
+    return time.strftime("%Y%m%d%H%M%S", time.gmtime(seconds)) + f"{nanoseconds:09d}-" + uuid.uuid4().hex[:8]
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
@@ -119,10 +125,9 @@ def discard(df: DataFrame) -> None:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the new version of ``path`` and return the committed rows read back."""
+    """Write ``df`` as the new version of ``path`` and return that version's rows, whoever else writes the table."""
     spark = df.sparkSession
-    write_table(df, path, partition_by)
-    return read_table(spark, path)
+    return spark.read.parquet(write_table(df, path, partition_by))
 
 
 def replace_tables(tables: dict[str, tuple[DataFrame, str, list[str] | None]], threads: int = 4) -> dict[str, DataFrame]:

@@ -20,7 +20,7 @@ from nutrispark.plans.edits import APPLY_COLUMNS, latest_versions, normalized_ac
 from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich, input_fingerprint
 from nutrispark.session import work_dir
 from nutrispark.sources.raw import OFF_EDITS_SCHEMA, OFF_PRODUCTS_SCHEMA, ORD, raw_path, read_raw
-from nutrispark.sources.store import path_exists
+from nutrispark.sources.store import is_folder, path_exists
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -31,9 +31,16 @@ def _stream_root(spark: SparkSession, root: str, name: str) -> str:
 
 
 def _source(spark: SparkSession, root: str, table: str, schema, max_files_per_trigger: int) -> DataFrame:
-    """A file stream over the table's files in ``root`` (new files of the table are picked up as they land)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", f"{table}*.parquet").parquet(root))
+    """A file stream over exactly the table that the batch jobs read: a folder of part files, or one file.
+
+    New part files of a folder are picked up as they land. A file source needs a folder, so a table
+    that is one file is picked out of ``root`` by its full name.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    path = raw_path(root, table)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
 def _file_stream(spark: SparkSession, root: str, table: str, schema, max_files_per_trigger: int) -> DataFrame:
@@ -42,22 +49,18 @@ def _file_stream(spark: SparkSession, root: str, table: str, schema, max_files_p
         "_file", F.col("_metadata.file_path"))
 
 
-# Stream order key: batch number (19 bits), file within the batch (10 bits), row within the
-# file (32 bits); it stays below 2**61, the source-rank bit of the enriched order.
-_BATCH_SHIFT = 1 << 42
+# Order within a batch: the file in the high bits, then the row within the file (32 bits). Batches need no
+# order among each other: rows of earlier batches are found by their keys, and edits by their time.
 _FILE_SHIFT = 1 << 32
 
 
-def _ordered_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Order within the stream: batch number in the high bits, then the file and row position."""
+def _ordered_batch(batch: DataFrame) -> DataFrame:
+    """Order within the batch, by file and row position."""
     files = sorted(r[0] for r in batch.select("_file").distinct().collect())  # at most maxFilesPerTrigger
-    if batch_id >= (1 << 19) or len(files) > (1 << 10):
-        raise ValueError("stream order key exhausted: too many batches or files in one batch")
     rank = F.lit(0)
     for i, f in enumerate(files):
         rank = F.when(F.col("_file") == f, F.lit(i)).otherwise(rank)
-    return batch.withColumn(ORD, F.lit(batch_id).cast("long") * F.lit(_BATCH_SHIFT)
-                            + rank.cast("long") * F.lit(_FILE_SHIFT) + F.col("_row_index")).drop("_file", "_row_index")
+    return batch.withColumn(ORD, rank.cast("long") * F.lit(_FILE_SHIFT) + F.col("_row_index")).drop("_file", "_row_index")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
@@ -87,7 +90,7 @@ def _run(query_builder, checkpoint: str) -> None:
 
 def clean_product_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     """New first records of this batch, cleaned: first per code in the batch, codes seen before dropped."""
-    ordered = _ordered_batch(batch, batch_id)
+    ordered = _ordered_batch(batch)
     firsts = keep_first(ordered, ["code"])
     earlier = _earlier_batches(spark, table, batch_id)
     if earlier is not None:
@@ -188,12 +191,12 @@ def stream_apply_off_edits(spark: SparkSession, root: str, stream_root: str | No
     state = f"{base}/state"
     products = read_raw(spark, root, "off_products")
     empty_edits = spark.createDataFrame([], OFF_EDITS_SCHEMA).withColumn(ORD, F.lit(0).cast("long"))
-    if not path_exists(spark, state):
+    if not path_exists(spark, f"{state}/_SUCCESS"):  # a first load that was stopped midway is written again
         initial = latest_versions(versions(products, empty_edits)).withColumn("_bucket", _bucket(F.col("code")))
         _write_batch(initial, state, -1, ("_bucket",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        edits = _ordered_batch(batch, batch_id)
+        edits = _ordered_batch(batch)
         touched = edits.select("code").distinct().withColumn("_bucket", _bucket(F.col("code")))
         buckets = [r[0] for r in touched.select("_bucket").distinct().collect()]  # at most STATE_BUCKETS values
         current = (spark.read.parquet(state)
