@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nutrispark.llm.hashing import SubstringHashes
+from nutrispark.llm.hashing import SubstringHashes, mixed
 from nutrispark.llm.tables import keyed_rows, keyed_texts, map_batches, original_id, read, slices_by_size
 from nutrispark.sources.store import materialize
 
@@ -28,37 +28,68 @@ TRAINING_DOCUMENTS = 20_000
 # How often the domain that is most abundant for its target is read.
 EPOCHS = 1.25
 WORD_BITS = 18
+# Lengths in bytes.
+BEGINNINGS = (4, 6)
+# Standard deviations by which a feature's count in a domain must exceed its expected one.
 SIGNIFICANT = 4.0
 SLICE = 2 ** 21
 
 
-def word_cells(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(cells, owner, sizes) for runs of texts: the hash cells of each text's different words, lower-cased, the
-    place of that text in the run, and the number of all words of each text."""
+# What a byte belongs to: white space, a word (all of UTF-8 beyond ASCII counts as letters), a run of symbols, or a number.
+_SPACE, _LETTER, _SYMBOL, _DIGIT = range(4)
+_KINDS = np.full(256, _LETTER, np.uint8)
+_KINDS[:128] = [_SPACE if chr(b).isspace() and b < 28 or b == 32 else _DIGIT if chr(b).isdigit() else
+                _LETTER if chr(b).isalpha() else _SYMBOL for b in range(128)]
+
+
+def text_features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(cells, owner, sizes) for runs of texts: the hash cells of each text's different features, the place of that
+    text in the run, and the number of words of each text.
+
+    Features are lower-cased words, runs of symbols, and the beginnings of longer words, which stand for
+    their inflected forms. A feature found 2, 4, 8, ... times counts as a further one for each of these steps.
+    """
     for part in slices_by_size([len(t or "") + 1 for t in texts], SLICE):
-        words = [(t or "").lower().encode("utf-8").split() for t in texts[part]]
-        buffer = np.frombuffer(b"\n".join([b" ".join(w) for w in words]) + b"\n", np.uint8)
-        ends = np.flatnonzero((buffer == 32) | (buffer == 10))
-        starts = np.concatenate([[0], ends[:-1] + 1])
-        full = ends > starts
-        cells = (SubstringHashes(buffer).of(starts[full], ends[full]) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-        sizes = np.array([len(w) for w in words])
-        different = np.sort(np.repeat(np.arange(len(sizes)) << WORD_BITS, sizes) | cells)
-        different = different[np.append(True, different[1:] != different[:-1])] if len(different) else different
-        yield different & (2 ** WORD_BITS - 1), different >> WORD_BITS, sizes
+        raw = [(t or "").lower().encode("utf-8") for t in texts[part]]
+        text_ends = np.cumsum([len(r) + 1 for r in raw])
+        buffer = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
+        kinds = _KINDS[buffer]
+        bounds = np.flatnonzero(np.diff(kinds, prepend=255, append=255))
+        starts, ends = bounds[:-1], bounds[1:]
+        after_space = np.append(True, kinds[starts[1:] - 1] == _SPACE) & (kinds[starts] != _SPACE)
+        sizes = np.bincount(np.searchsorted(text_ends, starts[after_space], "right"), minlength=len(raw))
+
+        useful = (kinds[starts] == _LETTER) | (kinds[starts] == _SYMBOL)
+        starts, ends = starts[useful], ends[useful]
+        hashes = SubstringHashes(buffer)
+        found, places = [hashes.of(starts, ends)], [starts]
+        for length in BEGINNINGS:
+            longer = starts[(ends - starts > length) & (kinds[starts] == _LETTER)]
+            found.append(mixed(hashes.of(longer, longer + length) + np.uint64(length)))
+            places.append(longer)
+        cells = (np.concatenate(found) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+        owner = np.searchsorted(text_ends, np.concatenate(places), "right")
+        different, times = np.unique(owner << WORD_BITS | cells, return_counts=True)
+        cells, owner = different & (2 ** WORD_BITS - 1), different >> WORD_BITS
+        all_cells, all_owners, step = [cells], [owner], 1
+        while (often := times >= 2 ** step).any():
+            repeated = mixed(cells[often].astype(np.uint64) + np.uint64(step << WORD_BITS))
+            all_cells.append((repeated >> np.uint64(64 - WORD_BITS)).astype(np.int64))
+            all_owners.append(owner[often])
+            step += 1
+        yield np.concatenate(all_cells), np.concatenate(all_owners), sizes
 
 
 class DomainModel:
-    """Naive Bayes over the hashed words that a text holds, with a confidence fitted on texts it did not count.
+    """Naive Bayes over the hashed features that a text holds, with a confidence fitted on texts it did not count.
 
-    ``counts`` has the number of texts of each domain with each word. Only words whose count in some
-    domain is far from what its share of all texts lets expect have a say; the many others would
-    add up to noise.
+    ``counts`` has the number of texts of each domain with each feature. Only features far more frequent
+    in some domain than its share of all texts lets expect have a say; the many others would add up to noise.
     """
 
     def __init__(self, counts: np.ndarray, documents: np.ndarray):
         expected = documents[:, None] * counts.sum(axis=0) / max(documents.sum(), 1)
-        telling = (np.abs(counts - expected) > SIGNIFICANT * np.sqrt(expected + 1)).any(axis=0)
+        telling = (counts - expected > SIGNIFICANT * np.sqrt(expected + 1)).any(axis=0)
         share = (counts + (expected + 0.5) / (documents[:, None] + 1)) / (documents[:, None] + 2)
         self.words = (np.log(share / (1 - share)) * telling).T
         self.without = (np.log(1 - share) * telling).sum(axis=1)  # what a text without any of them says
@@ -68,7 +99,7 @@ class DomainModel:
     def evidence(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """What each text's words say for each domain, and its number of words."""
         found, sizes = [], []
-        for cells, owner, n in word_cells(texts):
+        for cells, owner, n in text_features(texts):
             found.append(self.without + np.column_stack([np.bincount(owner, self.words[cells, k], len(n)) for k in range(self.words.shape[1])]))
             sizes.append(n)
         return np.vstack(found), np.concatenate(sizes)
@@ -98,7 +129,7 @@ def fit_domains(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Dom
         for batch in batches:
             domains = batch.column("domain").to_numpy(zero_copy_only=False).astype(np.int64)
             first = 0
-            for cells, owner, n in word_cells(batch.column("text").to_pylist()):
+            for cells, owner, n in text_features(batch.column("text").to_pylist()):
                 np.add.at(counts, (domains[first + owner], cells), 1)
                 first += len(n)
         where = np.nonzero(counts)
@@ -168,8 +199,8 @@ def fit_rates(scored: DataFrame, targets: tuple[float, ...] = TARGETS, epochs: f
 
     The misfit of the domain totals is weighted by the inverse of the domains' own products, for
     which a step of one is safe, so the misfit falls with every step. It ends when the totals are
-    within ``tolerance`` of the targets, or when a step takes off less than a twentieth of the misfit
-    because no rates reach them.
+    within ``tolerance`` of the targets, or as near as the domains' overlap lets them come, or when a
+    step takes off less than a twentieth of the misfit because no rates reach them.
     """
     totals, products = domain_sums(scored, [])
     if not totals.sum():
@@ -178,11 +209,11 @@ def fit_rates(scored: DataFrame, targets: tuple[float, ...] = TARGETS, epochs: f
     goal = shares * epochs * max(t / s for t, s in zip(totals, shares) if s > 0)
     weight = np.linalg.pinv(products, hermitian=True, rcond=1e-9)
     steps: list[np.ndarray] = []
-    misfit = np.inf
+    misfit, least = np.inf, tolerance ** 2 * float(goal @ weight @ goal)
     while True:
         off = totals - goal
         last, misfit = misfit, float(off @ weight @ off)
-        if np.abs(off).sum() <= tolerance * goal.sum() or not misfit < 0.95 * last:
+        if np.abs(off).sum() <= tolerance * goal.sum() or misfit <= least or not misfit < 0.95 * last:
             return steps
         steps.append(weight @ off)
         totals, _ = domain_sums(scored, steps)
