@@ -4,6 +4,7 @@
     python -m nutrispark warehouse --data-root /data/raw --run-ts 2025-01-01T00:00:00
     python -m nutrispark graph     --data-root /data/raw [--per-source 50 --total 200]
     python -m nutrispark land      --data-root /data/raw
+    python -m nutrispark land-document --data-root /data/raw --document /data/foods.json
     python -m nutrispark stream-products | stream-edits | stream-daily-counts | stream-category-stats
 
 Tables are written under the session's ``spark.checkpoint.dir`` (see ``nutrispark.session``);
@@ -21,9 +22,10 @@ from nutrispark.session import build_session
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="nutrispark", description=__doc__.split("\n")[0])
-    p.add_argument("job", choices=["staging", "warehouse", "graph", "land", "stream-products", "stream-edits",
+    p.add_argument("job", choices=["staging", "warehouse", "graph", "land", "land-document", "stream-products", "stream-edits",
                                    "stream-daily-counts", "stream-category-stats"])
     p.add_argument("--data-root", required=True, help="folder holding the raw tables as <name>.parquet")
+    p.add_argument("--document", default=None, help="land-document: reference foods as a JSON document")
     p.add_argument("--output", default=None, help="folder for the job's tables (default: under spark.checkpoint.dir)")
     p.add_argument("--run-ts", default=None, help="run timestamp, ISO format (default: now, UTC)")
     p.add_argument("--off-cap", type=int, default=0, help="staging: keep only the first N product rows (0: all)")
@@ -35,7 +37,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "land-document" and not args.document:
+        parser.error("land-document needs --document")
     run_ts = (dt.datetime.fromisoformat(args.run_ts) if args.run_ts
               else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
     spark = build_session(f"nutrispark-{args.job}", master=args.master)
@@ -56,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
         from nutrispark.plans.staging import land_raw_sources_query
         for r in land_raw_sources_query(spark, root, args.output).collect():
             print(f"{r.table}\t{r.rows}")
+    elif args.job == "land-document":
+        from nutrispark.sources.raw import land_usda_document
+        print(f"usda_foods\t{land_usda_document(spark, args.document, root).count()}")
     else:
         from nutrispark.streaming import jobs
         run = {"stream-products": jobs.stream_clean_off_products, "stream-edits": jobs.stream_apply_off_edits,

@@ -32,6 +32,17 @@ def _variant_is_string(v: Column) -> Column:
     return F.schema_of_variant(v) == "STRING"
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The text as VARIANT if it is one JSON value and nothing else; null otherwise.
+
+    Spark's parser stops after the first value and accepts whatever follows. Text that also parses as an
+    array's only part and as an object's member cannot have anything but white space after its value.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))
+
+
 def parse_name_text(text: Column) -> Column:
     """Resolve a name given as plain text, a JSON object or a JSON array.
 
@@ -43,7 +54,7 @@ def parse_name_text(text: Column) -> Column:
     * array: the object elements as ``{lang, text}``, resolved by ``pick_localized_name``.
     """
     wrapped = (text.startswith("[") & text.endswith("]")) | (text.startswith("{") & text.endswith("}"))
-    parsed = F.when(wrapped, F.try_parse_json(text))
+    parsed = F.when(wrapped, parse_whole_json(text))
     is_object = text.startswith("{")
 
     text_value = F.variant_get(parsed, "$.text", "variant")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrispark.catalog import MEASURE_COLUMNS
+from nutrispark.functions.names import parse_whole_json
 from nutrispark.functions.text import strip_ws
 from nutrispark.plans.edits import normalized_action
 from nutrispark.plans.staging import enriched_table, input_fingerprint
@@ -111,7 +112,7 @@ def validate_off_edits(spark: SparkSession, root: str, write: bool = True) -> Da
     in_products = F.coalesce(F.col("_in_products"), F.lit(False))
     created = F.coalesce(F.col("_created"), F.lit(False))
     name = F.col("product_name")
-    bad_json = (name.startswith("[") | name.startswith("{")) & F.try_parse_json(name).isNull()
+    bad_json = (name.startswith("[") | name.startswith("{")) & parse_whole_json(name).isNull()
     checked = df.withColumn("reasons", reasons(
         ("unknown_action", ~F.coalesce(action.isin("update", "create", "delete"), F.lit(False))),
         ("repeated_delivery", F.col("_repeated")),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nutrispark.catalog import FACT_MEASURES, OFF, SOURCE_DESCRIPTIONS, USDA
 from nutrispark.operators.dedup import keep_first
 from nutrispark.plans.staging import enriched_table, input_fingerprint
-from nutrispark.session import work_dir
+from nutrispark.session import published_dir, work_dir
 from nutrispark.sources.raw import ORD
 from nutrispark.sources.store import current_version_path, read_table, replace_table, replace_tables
 
@@ -26,8 +26,8 @@ FACT_COLUMNS = [m.fact_column for m in FACT_MEASURES]
 
 
 def surrogate_key(*parts: Column) -> Column:
-    """Stable long key: the first 15 hex digits of md5 of the parts joined by '|'."""
-    return F.conv(F.substring(F.md5(F.concat_ws("|", *parts)), 1, 15), 16, 10).cast("long")
+    """Stable text key: the md5 of the parts joined by '|', in full, so that keys stay unique at any size."""
+    return F.md5(F.concat_ws("|", *parts))
 
 
 def _ts(run_ts: dt.datetime) -> Column:
@@ -357,7 +357,7 @@ def read_snapshot(spark: SparkSession, snapshots_root: str, label: str) -> DataF
 def snapshot_enriched_versions(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                                snapshots_root: str | None = None) -> DataFrame:
     enriched = enriched_table(spark, root)
-    target = snapshots_root or work_dir(spark, "snapshots", input_fingerprint(spark, root, ("usda_foods", "off_products")))
+    target = snapshots_root or published_dir(spark, "snapshots")
     version = write_snapshot(enriched.drop(ORD), target, run_ts)
     from nutrispark.plans.staging import ENRICHED_COLUMNS
     return version.select(*ENRICHED_COLUMNS, "snapshot")
@@ -370,7 +370,8 @@ def warehouse_full_run(spark: SparkSession, root: str, run_ts: dt.datetime = DEF
     wroot = warehouse_root or warehouse_root_for(spark, root, run_ts)
     star = write_star(spark, enriched, wroot, run_ts)
     views = register_marts(star)
-    version = write_snapshot(enriched.drop(ORD), f"{wroot}/snapshots", run_ts)
+    snapshots_root = f"{wroot}/snapshots" if warehouse_root else published_dir(spark, "snapshots")
+    version = write_snapshot(enriched.drop(ORD), snapshots_root, run_ts)
     return _counts(spark, {**star, **{n: spark.table(n) for n in views}, "snapshot": version}, "object")
 
 

@@ -81,6 +81,11 @@ def _code_version() -> str:
 LAYOUT_VERSION = "code-" + _code_version()
 
 
+def published_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder for tables that readers find again, whatever input or release wrote them."""
+    return "/".join([shared_root(spark), "nutrispark", "published", *parts])
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared root for tables written by this library."""
     return "/".join([shared_root(spark), "nutrispark", LAYOUT_VERSION, *parts])

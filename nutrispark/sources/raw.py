@@ -124,10 +124,36 @@ def with_file_order(df: DataFrame, col: str = ORD) -> DataFrame:
             .drop("_file_path", "_file_rank", "_row_index"))
 
 
+def stored_schema(spark: SparkSession, root: str, table: str) -> T.StructType:
+    """The declared schema with the amount field of ``nutriments`` named as in the files.
+
+    Exports call the amount per 100 g either ``per_100g`` or ``100g``. Spark would read a field
+    that the files lack as null, so a table with neither fails here.
+    """
+    declared = RAW_SCHEMAS[table]
+    if "nutriments" not in declared.names:
+        return declared
+    stored = spark.read.parquet(raw_path(root, table)).schema
+    amounts = stored["nutriments"].dataType.elementType.names if "nutriments" in stored.names else []
+    if "per_100g" in amounts:
+        return declared
+    if "100g" not in amounts:
+        raise ValueError(f"{raw_path(root, table)}: nutriments has neither per_100g nor 100g")
+    entry = T.StructType([T.StructField("100g" if f.name == "per_100g" else f.name, f.dataType) for f in NUTRIMENT])
+    return T.StructType([T.StructField(f.name, T.ArrayType(entry)) if f.name == "nutriments" else f for f in declared])
+
+
+def with_declared_names(df: DataFrame) -> DataFrame:
+    """Rows read with ``stored_schema``, with the declared field names."""
+    if "nutriments" not in df.columns or df.schema["nutriments"].dataType == NUTRIMENTS:
+        return df
+    return df.withColumn("nutriments", F.col("nutriments").cast(NUTRIMENTS))
+
+
 def read_raw(spark: SparkSession, root: str, table: str, ordered: bool = True) -> DataFrame:
     """Scan a raw table with its declared schema; a missing file fails the read."""
-    df = spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(root, table))
-    return with_file_order(df) if ordered else df
+    df = spark.read.schema(stored_schema(spark, root, table)).parquet(raw_path(root, table))
+    return with_declared_names(with_file_order(df) if ordered else df)
 
 
 def land_raw_sources(spark: SparkSession, root: str, landing_root: str) -> DataFrame:

@@ -19,7 +19,8 @@ from nutrispark.operators.dedup import keep_first
 from nutrispark.plans.edits import APPLY_COLUMNS, latest_versions, normalized_action, versions
 from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich, input_fingerprint
 from nutrispark.session import work_dir
-from nutrispark.sources.raw import OFF_EDITS_SCHEMA, OFF_PRODUCTS_SCHEMA, ORD, raw_path, read_raw
+from nutrispark.sources.raw import (
+    OFF_EDITS_SCHEMA, OFF_PRODUCTS_SCHEMA, ORD, raw_path, read_raw, stored_schema, with_declared_names)
 from nutrispark.sources.store import is_folder, path_exists
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -43,10 +44,10 @@ def _source(spark: SparkSession, root: str, table: str, schema, max_files_per_tr
     return stream.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
-def _file_stream(spark: SparkSession, root: str, table: str, schema, max_files_per_trigger: int) -> DataFrame:
-    stream = _source(spark, root, table, schema, max_files_per_trigger)
-    return stream.withColumn("_row_index", F.col("_metadata.row_index")).withColumn(
-        "_file", F.col("_metadata.file_path"))
+def _file_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int) -> DataFrame:
+    stream = _source(spark, root, table, stored_schema(spark, root, table), max_files_per_trigger)
+    return with_declared_names(stream.withColumn("_row_index", F.col("_metadata.row_index")).withColumn(
+        "_file", F.col("_metadata.file_path")))
 
 
 # Order within a batch: the file in the high bits, then the row within the file (32 bits). Batches need no
@@ -111,7 +112,7 @@ def stream_clean_products(spark: SparkSession, root: str, stream_root: str | Non
             on_batch(spark.read.parquet(table).where(F.col("batch_id") == batch_id), batch_id)
 
     spark.read.schema(OFF_PRODUCTS_SCHEMA).parquet(raw_path(root, "off_products"))
-    stream = _file_stream(spark, root, "off_products", OFF_PRODUCTS_SCHEMA, max_files_per_trigger)
+    stream = _file_stream(spark, root, "off_products", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(handle), f"{base}/checkpoint")
     return table
 
@@ -208,7 +209,7 @@ def stream_apply_off_edits(spark: SparkSession, root: str, stream_root: str | No
         merged = latest_versions(current.unionByName(incoming)).withColumn("_bucket", _bucket(F.col("code")))
         _write_batch(merged, state, batch_id, ("_bucket",))
 
-    stream = _file_stream(spark, root, "off_edits", OFF_EDITS_SCHEMA, max_files_per_trigger)
+    stream = _file_stream(spark, root, "off_edits", max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(handle), f"{base}/checkpoint")
     final = latest_versions(spark.read.parquet(state).drop("batch_id", "_bucket"))
     return final.where(F.col("action").isNull() | (F.col("action") != "delete")).select(*APPLY_COLUMNS)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from handmade import write_tables
 from nutrispark.functions.names import parse_name_text
 from nutrispark.plans import analytics, edits, graph, quality, recipes, staging, warehouse
+from nutrispark.sources.raw import read_raw
+from nutrispark.sources.store import read_table
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +95,9 @@ def test_graph_census_and_high_sodium(spark, root):
 def test_name_variants(spark):
     cases = [("7 up", "7 up"), ("1664", "1664"), ('{"text": "A"}', "A"), ('{"text": null, "en": "B"}', None),
              ('{"en": "B", "main": "C"}', "C"), ('[1, {"lang": "en", "text": "D"}]', "D"), ("[]", None),
-             ("{broken", "{broken"), (None, None)]
+             ("{broken", "{broken"), (None, None), ('{"text": "A"} x}', '{"text": "A"} x}'),
+             ('{"text": "A"}, {"text": "B"}', '{"text": "A"}, {"text": "B"}'), ('["A"], "b": ["C"]', '["A"], "b": ["C"]'),
+             ('{"text": "A"}] x}', '{"text": "A"}] x}'), ('{"text": "A"}} x}', '{"text": "A"}} x}')]
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, s string")
     got = {r.i: r.name for r in df.select("i", parse_name_text(F.col("s")).alias("name")).collect()}
     assert [got[i] for i in range(len(cases))] == [c[1] for c in cases]
@@ -174,3 +180,28 @@ def test_sampled_graph(spark, root):
     # First two rows of each source in stored order, sources by name, then the first three.
     assert sorted(foods) == ["001", "002", "1"]
     assert counts["vertices"] == vertices.count()
+
+
+def test_snapshots_of_different_inputs_share_one_store(spark, root, tmp_path):
+    store = str(tmp_path / "snapshots")
+    smaller = str(tmp_path / "raw")
+    for table in ("usda_foods", "off_products"):
+        spark.read.parquet(f"{root}/{table}.parquet").limit(2).coalesce(1).write.parquet(f"{smaller}/{table}.parquet")
+    first = warehouse.snapshot_enriched_versions(spark, root, dt.datetime(2025, 1, 1), store).count()
+    second = warehouse.snapshot_enriched_versions(spark, smaller, dt.datetime(2025, 1, 2), store).count()
+    assert first > second > 0
+    assert warehouse.read_snapshot(spark, store, "20250101_000000").count() == first
+    assert warehouse.read_snapshot(spark, store, "20250102_000000").count() == second
+    assert {r.snapshot for r in read_table(spark, f"{store}/latest").select("snapshot").collect()} == {"20250102_000000"}
+
+
+def test_products_with_amounts_named_100g(spark, root, tmp_path):
+    products = spark.read.parquet(f"{root}/off_products.parquet")
+    other = "array<struct<name: string, value: double, `100g`: double, unit: string>>"
+    products.withColumn("nutriments", F.col("nutriments").cast(other)).coalesce(1).write.parquet(f"{tmp_path}/a/off_products.parquet")
+    expected = read_raw(spark, root, "off_products").drop("_ord").collect()
+    assert read_raw(spark, f"{tmp_path}/a", "off_products").drop("_ord").collect() == expected
+    lacking = "array<struct<name: string, value: double, amount: double, unit: string>>"
+    products.withColumn("nutriments", F.col("nutriments").cast(lacking)).write.parquet(f"{tmp_path}/b/off_products.parquet")
+    with pytest.raises(ValueError, match="neither"):
+        read_raw(spark, f"{tmp_path}/b", "off_products")
