@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from nutrispark.llm.line_windows import drop_repeated_lines
+from nutrispark.llm.line_windows import drop_repeated_lines, replace_texts
 
 
 def brute_force(texts):
@@ -19,6 +19,10 @@ def brute_force(texts):
             if window in seen:
                 gone |= set(places[i:i + 3])
             seen.add(window)
+        if 0 < len(places) < 3:  # all lines of a short text are one window
+            window = tuple(lines[p] for p in places)
+            gone |= set(places) if window in seen else set()
+            seen.add(window)
         for a, b in zip(places, places[1:]):
             if a in gone and b in gone:
                 gone |= set(range(a, b))
@@ -36,3 +40,17 @@ def test_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in got} == brute_force(texts)
     assert {r.doc_id: r.old for r in got} == texts
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_passages_within_long_lines(spark):
+    passage = "The river rises in the northern hills. It passes two old mills on its way!  Below them it turns to the sea. "
+    texts = ["Own words stand at the beginning here. " + passage + "Then the first text ends in its own way.",
+             "Another text begins in another manner. " + passage + "J. R. Smith wrote the rest of it.\r\nlast line",
+             passage.replace("hills. ", "hills.\n") + "\nOnly this sentence is new.",
+             "J. R. R. Smith", "J. R. R. Jones", "One line alone", "One line alone", "One line alone\nand another"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).select("_row.doc_id", "_lines.text").collect()}
+    assert got == dict(enumerate(texts)) | {
+        1: "Another text begins in another manner. J. R. Smith wrote the rest of it.\r\nlast line",
+        2: "Only this sentence is new.", 6: ""}
+    assert sorted(r.doc_id for r in replace_texts(docs).collect()) == [0, 1, 2, 3, 4, 5, 7]
