@@ -1,7 +1,8 @@
 """Preparation of a training corpus from the ``documents`` table, stage by stage.
 
-Each stage reads what the one before wrote: documents that fail the quality rules go, then repeated
-passages, then near copies; the rest is mixed to target shares of domains and encoded.
+Each stage reads what the one before wrote: documents that fail the quality rules go, and
+boilerplate lines of the others, then repeated passages, then near copies; the rest is mixed to
+target shares of domains and encoded.
 """
 
 from __future__ import annotations

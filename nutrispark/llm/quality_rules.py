@@ -45,6 +45,11 @@ def count_repeated_words() -> Column:
           (s, i) -> struct(s.n + least(3, i - s.last) as n, i as last), s -> s.n)""")
 
 
+def line_hash(line: Column) -> Column:
+    """Hash of a line's words, whatever their letter case and the white space around them."""
+    return F.xxhash64(F.lower(F.array_join(words_of(line), " ")))
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """Identity, source and counts of every document, with its non-blank lines as an array of (hash, words)."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -53,7 +58,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" " + SPACES)) != "").alias("lines"))
 
     def line_words(line: Column) -> Column:
-        return F.struct(F.xxhash64(F.lower(F.array_join(words_of(line), " "))).alias("line"), F.size(words_of(line)).alias("words"))
+        return F.struct(line_hash(line).alias("line"), F.size(words_of(line)).alias("words"))
 
     return parts.select(
         "_id", "_tag", "source", F.size("words").cast("long").alias("n_words"),
@@ -79,9 +84,10 @@ def frequent_lines(measures: DataFrame, share: float, documents: int) -> DataFra
 
 def judge_documents(docs: DataFrame, share: float = LINE_SHARE, documents: int = LINE_DOCUMENTS,
                     kept_share: float = KEPT_SHARE) -> DataFrame:
-    """One row per document: ``_id, _tag``, its counts, ``base_failed``, ``n_line_words`` and ``kept``.
+    """One row per document: ``_id, _tag``, its counts, ``base_failed``, ``n_line_words``, ``common_lines`` and ``kept``.
 
-    ``n_line_words`` counts the words in the host's frequent lines. A document is rejected if it is
+    ``n_line_words`` counts the words in the host's frequent lines, ``common_lines`` has the hashes of
+    those lines, or null. A document is rejected if it is
     too short or repeats itself too much, or if its other lines keep less than ``kept_share`` of its
     words. Null and empty texts have no words and are rejected. A null source is a host of its own.
     """
@@ -89,11 +95,12 @@ def judge_documents(docs: DataFrame, share: float = LINE_SHARE, documents: int =
     frequent = materialize(frequent_lines(measures, share, documents), "frequent-lines")
     lines = measures.select("_id", "_tag", "source", F.explode("lines").alias("l")).select("_id", "_tag", "source", "l.*")
     common = (lines.join(frequent.withColumnRenamed("line", "common"), F.equal_null("source", "host") & (F.col("line") == F.col("common")))
-              .groupBy("_id", "_tag").agg(F.sum("words").alias("in_lines")))
+              .groupBy("_id", "_tag").agg(F.sum("words").alias("in_lines"), F.collect_set("line").alias("common_lines")))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     # Rows repeated in full count their lines together; each has its share.
     copies = measures.groupBy("_id", "_tag").agg(F.count("*").alias("rows"))
-    in_lines = common.join(copies, ["_id", "_tag"]).select("_id", "_tag", (F.col("in_lines") / F.col("rows")).cast("long").alias("in_lines"))
+    in_lines = common.join(copies, ["_id", "_tag"]).select(
+        "_id", "_tag", "common_lines", (F.col("in_lines") / F.col("rows")).cast("long").alias("in_lines"))
     return (measures.drop("lines", "content").join(in_lines, ["_id", "_tag"], "left")
             .withColumn("base_failed", base_failed)
             .withColumn("n_line_words", F.coalesce("in_lines", F.lit(0)))
@@ -102,9 +109,19 @@ def judge_documents(docs: DataFrame, share: float = LINE_SHARE, documents: int =
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
-    rejected = materialize(judge_documents(docs).where("not kept").select("_id", "_tag").distinct(), "rejected")
-    return keyed_rows(docs).join(rejected, ["_id", "_tag"], "left_anti").select("_row.*")
+    """The rows of ``docs`` that ``judge_documents`` keeps, without their host's frequent lines; ``n_chars`` follows the text.
+
+    Rows that share id and text but not the host are treated alike: they lose the frequent lines of each host.
+    """
+    judged = judge_documents(docs).where("not kept or common_lines is not null")
+    marked = materialize(judged.groupBy("_id", "_tag").agg(
+        F.min("kept").alias("kept"), F.first("common_lines").alias("common")), "marked")
+    text = F.col("_row.text").cast("string")
+    others = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("common", line_hash(line)))
+    rows = (keyed_rows(docs).join(marked, ["_id", "_tag"], "left").where("kept is null or kept")
+            .select("_row", F.when(F.size("common") > 0, F.array_join(others, "\n")).otherwise(text).alias("_text")))
+    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return rows.select(*[new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -41,3 +41,17 @@ def test_documents_of_frequent_lines_go(spark):
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, *range(40), *range(200, 205), 300, *range(400, 430)]
+
+
+def test_frequent_lines_leave_kept_documents(spark):
+    rng = random.Random(3)
+    bodies = [" ".join("%x" % rng.getrandbits(40) for _ in range(60)) for _ in range(30)]
+    rows = [(i, f"Home | About  us\n\n{b}\n  home | about us\r\nend {i}", "a", 0) for i, b in enumerate(bodies)]
+    rows += [(100, f"Home | About us\n{bodies[0]}", "b", 0), (101, "Home | About us\nshort", "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint")
+    cleaned = keep_good_documents(docs)
+    assert cleaned.columns == docs.columns
+    want = {i: f"\n{b}\nend {i}" for i, b in enumerate(bodies)} | {100: rows[30][1]}
+    got = cleaned.collect()
+    assert {r.doc_id: r.text for r in got} == want and len(got) == len(want)
+    assert all(r.n_chars == len(r.text) for r in got)
