@@ -12,11 +12,31 @@ from pyspark.sql.types import StructType
 
 from nutrispark.llm.tables import map_batches, read
 
+# A term is one word with its other forms after it; several forms in a url count as one hit.
 # One of these terms rejects a url.
-STRICT_TERMS = ("adult", "porn", "porno", "xxx", "xvideos", "hentai", "escorts", "camgirls")
+STRICT_TERMS = (
+    "adult", "porn porns pornography pornographic", "porno pornos", "pornstar pornstars", "xxx", "xvideos", "xnxx", "xhamster",
+    "pornhub", "redtube", "youporn", "hentai hentais", "escorts", "camgirls camgirl", "camsex", "cybersex", "sexcam sexcams",
+    "sexshop sexshops", "sextoy sextoys", "blowjob blowjobs", "handjob handjobs", "gangbang gangbangs", "bukkake", "deepthroat",
+    "milf milfs", "upskirt upskirts", "nsfw", "onlinecasino onlinecasinos", "casinobonus", "freespins", "sportsbetting",
+    "onlinepharmacy", "buyviagra", "buycialis", "linkfarm linkfarms link-farm link-farms")
 # So many different ones of these reject a url.
-SOFT_TERMS = ("ads", "track", "tracker", "casino", "poker", "betting", "bonus", "dating", "sex", "sexy", "nude", "webcam",
-              "loan", "payday", "viagra", "pills", "torrent", "crack", "warez", "free", "download")
+SOFT_TERMS = (
+    # gambling
+    "casino casinos", "poker", "betting bet bets bettor bettors", "gambling gamble gambles gambler gamblers", "bonus bonuses",
+    "jackpot jackpots", "slots slot", "roulette", "blackjack", "baccarat", "bingo", "lottery lotteries lotto", "odds",
+    "wager wagers wagering", "bookmaker bookmakers bookie bookies", "sportsbook sportsbooks", "win wins winning winner winners", "spins",
+    # adult
+    "adults", "dating", "sex", "sexy", "sexual", "nude nudes nudity", "naked", "webcam webcams", "erotic erotica", "escort", "topless",
+    "hookup hookups", "fetish fetishes", "bdsm", "swinger swingers", "stripper strippers striptease", "lingerie", "singles", "girls",
+    # pharmacy
+    "viagra", "cialis", "levitra", "kamagra", "sildenafil", "tadalafil", "xanax", "valium", "tramadol", "ambien", "phentermine",
+    "oxycodone", "steroid steroids", "pills pill", "meds", "pharmacy pharmacies", "drugstore drugstores", "prescription prescriptions",
+    # spam, advertising and pirated goods
+    "ads", "adserver adservers", "track", "tracker trackers", "popup popups", "spam spams spammer spammers spamming",
+    "backlinks backlink", "clickbait", "free", "cheap cheaper cheapest", "discount discounts discounted", "buy", "prize prizes",
+    "giveaway giveaways", "loan loans", "payday", "replica replicas", "download downloads", "torrent torrents",
+    "crack cracks cracked", "keygen keygens", "warez")
 SOFT_LIMIT = 2
 # (verdict, host, path): the host and its subdomains, for paths that begin so.
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -44,23 +64,25 @@ def matching_rule(host: Column, path: Column, rules: Iterable[tuple[str, str, st
 def count_terms(urls: DataFrame, strict: Iterable[str], soft: Iterable[str]) -> DataFrame:
     """Add ``n_strict`` and ``n_soft``, the different strict and soft terms in ``url``.
 
+    A term is a string of one or more forms with spaces between them, any of which stands for it.
     One pass of an Aho-Corasick automaton finds all terms; a hit counts only if neither neighbour is
     a letter or a digit, so ``sex`` is not found in ``essex``. Letter case does not matter.
     """
-    terms = {t.lower(): True for t in soft} | {t.lower(): False for t in strict}
+    terms = {form: (term, is_soft) for is_soft, group in ((True, soft), (False, strict))
+             for term in group for form in term.lower().split()}
 
     names = urls.columns
 
     def run(batch: pa.RecordBatch):
         automaton = ahocorasick.Automaton()
-        for term, is_soft in terms.items():
-            automaton.add_word(term, (term, is_soft))
+        for form, term in terms.items():
+            automaton.add_word(form, (len(form), term))
         automaton.make_automaton()
         hits = []
         for url in batch.column("url").to_pylist():
             text = (url or "").lower()
-            hits.append({(term, is_soft) for end, (term, is_soft) in automaton.iter(text)
-                         if not text[end + 1:end + 2].isalnum() and (end < len(term) or not text[end - len(term)].isalnum())})
+            hits.append({term for end, (length, term) in automaton.iter(text)
+                         if not text[end + 1:end + 2].isalnum() and (end < length or not text[end - length].isalnum())})
         yield {name: batch.column(name) for name in names} | {
             "n_strict": [sum(not s for _, s in h) for h in hits], "n_soft": [sum(s for _, s in h) for h in hits]}
 

@@ -23,3 +23,13 @@ def test_verdicts(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages).collect()}
     assert got == dict(enumerate(urls.values()))
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_vocabulary(spark):
+    blocked = ["jackpot-slots.net/", "a.net/gambling/bonuses", "cheapest-meds.net", "a.net/buy/cialis?x", "b.net/nudes-webcams", "c.net/pornography",
+               "winners.net/lotto", "d.net/discount_pharmacy"]
+    allowed = ["loan.net/loans", "bets.net/betting/bet", "a.net/stop-spam", "alphabet.net/winter", "pharmacy.net/opening-hours", "spillsite.net/between",
+               "farm.net/cheap"]
+    pages = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(blocked + allowed)], "page_id bigint, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages).collect()}
+    assert [got[i] for i in range(len(got))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
