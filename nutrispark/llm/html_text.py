@@ -15,7 +15,10 @@ from nutrispark.llm.tables import map_batches, read
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style title template noscript iframe noembed noframes object audio video canvas svg math datalist".split())
+HIDDEN = frozenset("""head script style title template noscript iframe noembed noframes object audio video canvas datalist
+    annotation annotation-xml""".split())
+SVG_TEXTS = frozenset(("text", "foreignobject"))  # all that shows words in a drawing
+SVG_UNDRAWN = frozenset("defs symbol clippath mask pattern marker metadata desc title".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre section summary table ul
     caption""".split())
@@ -31,8 +34,10 @@ IMPLIED_ENDS = {
 PAD_LIMIT = 40  # columns are aligned up to this width, so one long cell does not widen all rows
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<([a-zA-Z][^\s/>]*+)[^>]*+>""", re.S)
-_UNSEEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_SPAN = re.compile(r"""\bcolspan\s*=\s*["']?(\d{1,3})""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=][^\s>/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>][^\s>]*+)))?""")
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
+_SPAN = re.compile(r"\s*(\d{1,3})")
+_MAY_HIDE = re.compile("hidden|style", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
 
@@ -43,6 +48,39 @@ class Element:
         self.tag, self.attributes, self.children = tag, attributes, []
 
 
+def attribute_values(attributes: str) -> dict[str, str]:
+    """Values by lower-case name; the first counts if a name comes again."""
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), html.unescape("".join(value)))
+    return values
+
+
+def is_hidden(element: Element) -> bool:
+    """Whether the element's tag, its attribute ``hidden`` or its own style keeps it from view."""
+    if element.tag in HIDDEN:
+        return True
+    if not _MAY_HIDE.search(element.attributes):
+        return False
+    values = attribute_values(element.attributes)
+    style = {name.lower(): value.lower() for name, value in _STYLE.findall(values.get("style", ""))}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
+def drawn_texts(svg: Element) -> list[Element]:
+    """The outermost elements of a drawing that show text, in order."""
+    found, work = [], svg.children[::-1]
+    while work:
+        item = work.pop()
+        if isinstance(item, str) or item.tag in SVG_UNDRAWN or is_hidden(item):
+            continue
+        if item.tag in SVG_TEXTS:
+            found.append(item)
+        else:
+            work.extend(reversed(item.children))
+    return found
+
+
 def build_tree(page: str) -> Element:
     """Elements and texts of a page, with the start and end tags that authors may leave out."""
     root = Element("#root")
@@ -77,7 +115,8 @@ def build_tree(page: str) -> Element:
             start("tr")
         element = Element(tag, attributes)
         open_[-1].children.append(element)
-        if tag not in VOID:
+        closed = attributes.endswith("/") and (tag in ("svg", "math") or counts["svg"] or counts["math"])
+        if tag not in VOID and not closed:
             open_.append(element)
             counts[tag] += 1
 
@@ -96,7 +135,7 @@ def build_tree(page: str) -> Element:
             continue
         if not tag[1]:
             start(name, tag[3] or "")
-            if name in RAW:
+            if name in RAW and open_[-1].tag == name:
                 end = re.compile(f"</{re.escape(name)}(?=[\\s/>])", re.I).search(page, at)
                 raw = page[at:end.start() if end else len(page)]
                 if name == "textarea":
@@ -187,17 +226,19 @@ def visible_text(page: str | None) -> str:
         element: Element = item[0] if leaving else item
         tag = element.tag
         if not leaving:
-            if tag in HIDDEN or element.attributes and _UNSEEN.search(element.attributes):
+            if is_hidden(element) or tag == "desc":
                 continue
             if tag == "br":
                 out.line_break(min(out.breaks + 1, 2))
                 continue
             work.append((element,))
-            work.extend(reversed(element.children))
+            work.extend(reversed(drawn_texts(element) if tag == "svg" else element.children))
+        if tag in SVG_TEXTS:
+            out.space = not out.breaks
         if tag in ("td", "th") and tables:
             if leaving:
                 layouts.pop()
-                span = _SPAN.search(element.attributes)
+                span = _SPAN.match(attribute_values(element.attributes).get("colspan", ""))
                 tables[-1][-1].append((out.text(), max(1, int(span[1])) if span else 1))
             else:
                 if not tables[-1]:

@@ -22,6 +22,24 @@ def test_invisible_parts():
     assert visible_text(page) == "yes"
 
 
+def test_only_attributes_hide():
+    shown = ['class="nav hidden md:flex"', 'title="The hidden costs"', "data-style='display:none'", 'aria-hidden="false"',
+             'title="style=display:none"', 'style="display:none; display:block"']
+    for attributes in shown:
+        assert visible_text(f"<div {attributes}>seen</div>") == "seen", attributes
+    for attributes in ["hidden", 'class="a" HIDDEN=""', "style=display:none", "style='color:red;visibility: hidden'", 'title="x"hidden']:
+        assert visible_text(f"<div {attributes}>unseen</div>") == "", attributes
+    assert visible_text('<table><tr><td title="colspan=2">a<td>b<tr><td>long<td>c</table>') == "a     b\nlong  c"
+
+
+def test_formulas_and_drawings():
+    assert visible_text("<p>so <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> holds") == "so x=2 holds"
+    drawing = """<svg viewBox="0 0 9 9"><title>t</title><defs><text>no</text></defs><style>a{}</style><path d="M0"/><g><text x="1">north
+        <tspan>side</tspan></text><text>south</text><title/></g></svg>"""
+    assert visible_text(f"<p>map {drawing} end") == "map north side south end"
+    assert visible_text("<p>a<svg/>b") == "ab"
+
+
 def test_implied_head_end_and_stray_tags():
     assert visible_text("<head><meta charset=x><p>a</b></i></p></p>b < c <3") == "a\n\nb < c <3"
     assert visible_text("<div>" * 50_000 + "deep") == "deep"
