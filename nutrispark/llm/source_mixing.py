@@ -3,8 +3,9 @@
 A table of labelled documents trains a word classifier, which gives every document a probability
 for each domain. Each document then gets a rate, the number of times it should be read, such that
 the expected tokens of all domains match their targets. The rates solve a nonnegative least-squares
-problem with one unknown per document; every step of the projected gradient is one small sum over
-the corpus, and only the sums, one number per domain, leave the executors.
+problem with one unknown per document. The gradient of a document's rate depends on its domain
+probabilities alone, so the steps of the projected gradient add up to one number per domain, and
+each step is one small sum over the corpus.
 """
 
 from __future__ import annotations
@@ -27,12 +28,16 @@ TARGETS = (0.85, 0.15, 0.0)
 TRAINING_DOCUMENTS = 20_000
 # How often the domain that is most abundant for its target is read.
 EPOCHS = 1.25
+# Weight of keeping rates near one against meeting the targets, whose last hundredths would cost many clean documents.
+EVENNESS = 0.01
 WORD_BITS = 18
 # Lengths in bytes.
 BEGINNINGS = (4, 6)
 # Standard deviations by which a feature's count in a domain must exceed its expected one.
 SIGNIFICANT = 4.0
 SLICE = 2 ** 21
+# Shares of wrong labels that are tried with each confidence, so that a few of them don't make every posterior doubtful.
+WRONG_LABELS = (0.01, 0.02, 0.05, 0.1, 0.2)
 
 
 # What a byte belongs to: white space, a word (all of UTF-8 beyond ASCII counts as letters), a run of symbols, or a number.
@@ -110,17 +115,35 @@ class DomainModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``_id, text, domain`` of documents with complete labels: toxic first, else by quality."""
+def labelled_ids(labels: DataFrame) -> DataFrame:
+    """``_id, domain`` of complete labels: toxic first, else by quality."""
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 1, 0).when(F.col("quality") == 0, 1)
-    known = labels.select(F.col("doc_id").cast("long").alias("_id"), domain.alias("domain")).where("domain is not null and toxic is not null")
-    known = known.groupBy("_id").agg(F.max("domain").alias("domain"))
-    return keyed_texts(docs).join(known, "_id").select("_id", "_tag", "text", "domain")
+    known = labels.select(F.col("doc_id").cast("long").alias("_id"), domain.alias("domain")).where(
+        "_id is not null and domain is not null and toxic is not null")
+    return known.groupBy("_id").agg(F.max("domain").alias("domain"))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``_id, _tag, text, domain`` of the documents with complete labels."""
+    return keyed_texts(docs).join(labelled_ids(labels), "_id").select("_id", "_tag", "text", "domain")
+
+
+def training_texts(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``labelled_texts`` of at most ``documents`` ids, chosen by a hash of the id before any text is read.
+
+    Of documents that share an id, one is taken.
+    """
+    ids = docs.select(docs["doc_id"].cast("long").alias("_id"))
+    known = materialize(labelled_ids(labels).join(ids, "_id", "left_semi").withColumn("order", F.xxhash64("_id")), "labelled-ids")
+    share = min(1.0, 1.2 * documents / max(known.count(), 1))  # leaves little to sort
+    chosen = known.where((F.pmod("order", F.lit(2 ** 20)) <= share * 2 ** 20)).orderBy("order").limit(documents).drop("order")
+    texts = keyed_texts(docs).join(F.broadcast(chosen), "_id")  # as many ids as the limit says
+    return texts.groupBy("_id", "domain").agg(F.min(F.struct("_tag", "text")).alias("t")).select("_id", "t._tag", "t.text", "domain")
 
 
-def fit_domains(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DomainModel:
-    """Fit the classifier on at most ``documents`` labelled rows, chosen by a hash of their ids."""
-    chosen = labelled.orderBy(F.xxhash64("_id"), "_tag").limit(documents).withColumn("check", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(4)) == 0)
+def fit_domains(labelled: DataFrame) -> DomainModel:
+    """Fit the classifier on a bounded number of labelled texts, a quarter of which sets its confidence."""
+    chosen = labelled.withColumn("check", F.pmod(F.xxhash64("_id", F.lit(1)), F.lit(4)) == 0)
     chosen = materialize(chosen.repartition("_id", "_tag"), "labelled")
     kinds = len(DOMAINS)
 
@@ -148,8 +171,9 @@ def fit_domains(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Dom
     checked = score(chosen.where("check"), model, "domain").select("domain", "evidence").collect()  # a part of the bounded sample
     if checked:
         truth, evidence = np.array([r.domain for r in checked]), np.array([r.evidence for r in checked])
-        losses = {c: -np.log(model.posteriors(evidence, c)[np.arange(len(truth)), truth] + 1e-12).mean() for c in 2.0 ** np.arange(-8, 1)}
-        model.confidence = min(losses, key=losses.get)
+        own = {c: model.posteriors(evidence, c)[np.arange(len(truth)), truth] for c in 2.0 ** np.arange(-8, 1)}
+        losses = {(c, wrong): -np.log((1 - wrong) * p + wrong / kinds).mean() for c, p in own.items() for wrong in WRONG_LABELS}
+        model.confidence = min(losses, key=losses.get)[0]
     return model
 
 
@@ -168,55 +192,71 @@ def score(texts: DataFrame, model: DomainModel, *keep: str) -> DataFrame:
     return map_batches(texts.select(*keep, "text"), run, schema)
 
 
-def rates(p: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Each document's rate after the given steps, starting from one."""
-    rate = np.ones(len(p))
-    for step in steps:
-        rate = np.maximum(0, rate - p @ step)
-    return rate
+def rates(p: np.ndarray, descent: np.ndarray) -> np.ndarray:
+    """Each document's rate: one, less its probabilities' part in the steps so far, and never negative."""
+    return np.maximum(0, 1 - p @ descent)
 
 
-def domain_sums(scored: DataFrame, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Expected tokens per domain at the current rates, and the token-weighted products of the probabilities."""
+def domain_sums(scored: DataFrame, descent: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Sums over all tokens: rates by domain, products of the probabilities of documents still read, squared rates."""
+    k = len(DOMAINS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((k + 1, k + 1))
         for batch in batches:
             if len(batch):
                 p = np.array(batch.column("p").to_pylist())
-                weighted = p * batch.column("tokens").to_numpy(zero_copy_only=False)[:, None]
-                sums = np.column_stack([weighted.T @ rates(p, steps), weighted.T @ p])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size), pa.int32()), pa.array(sums.ravel())], ["at", "value"])
+                rate = rates(p, descent)
+                with_rate = np.column_stack([p * (rate > 0)[:, None], rate])
+                sums += (with_rate * batch.column("tokens").to_numpy(zero_copy_only=False)[:, None]).T @ np.column_stack([p, rate])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size), pa.int32()), pa.array(sums.ravel())], ["at", "value"])
 
-    k = len(DOMAINS)
-    sums = np.zeros(k * (k + 1))
+    sums = np.zeros((k + 1) ** 2)
     for at, value in scored.select("tokens", "p").mapInArrow(run, "at int, value double").groupBy("at").agg(F.sum("value")).collect():
         sums[at] = value
-    return sums.reshape(k, k + 1)[:, 0], sums.reshape(k, k + 1)[:, 1:]
+    sums = sums.reshape(k + 1, k + 1)
+    return sums[k, :k], sums[:k, :k], sums[k, k]
+
+
+def measure(products: np.ndarray) -> np.ndarray:
+    """The domains' products with a little added, so that domains no document tells apart can be inverted too."""
+    return products + 1e-3 * np.trace(products) * np.eye(len(products))
 
 
-def fit_rates(scored: DataFrame, targets: tuple[float, ...] = TARGETS, epochs: float = EPOCHS, tolerance: float = 1e-3) -> list[np.ndarray]:
-    """Steps of the projected gradient that lead from equal rates to the least-squares solution.
+def fit_rates(scored: DataFrame, targets: tuple[float, ...] = TARGETS, epochs: float = EPOCHS, tolerance: float = 1e-3) -> np.ndarray:
+    """The descent for ``rates`` that solves the least-squares problem.
 
-    The misfit of the domain totals is weighted by the inverse of the domains' own products, for
-    which a step of one is safe, so the misfit falls with every step. It ends when the totals are
-    within ``tolerance`` of the targets, or as near as the domains' overlap lets them come, or when a
-    step takes off less than a twentieth of the misfit because no rates reach them.
+    Minimized are the misfit of the domain totals, measured by the inverse of the domains' products, and
+    ``EVENNESS`` times the squared changes of the rates. Its dual has one unknown per domain and is smooth and
+    convex, so steps weighted by the products of the documents still read end after a few passes, also where
+    no rates reach the targets. The end is a gradient below ``tolerance`` of all tokens.
     """
-    totals, products = domain_sums(scored, [])
+    descent = np.zeros(len(DOMAINS))
+    totals, products, squares = domain_sums(scored, descent)
     if not totals.sum():
-        return []
+        return descent
     shares = np.array(targets) / sum(targets)
     goal = shares * epochs * max(t / s for t, s in zip(totals, shares) if s > 0)
-    weight = np.linalg.pinv(products, hermitian=True, rcond=1e-9)
-    steps: list[np.ndarray] = []
-    misfit, least = np.inf, tolerance ** 2 * float(goal @ weight @ goal)
-    while True:
-        off = totals - goal
-        last, misfit = misfit, float(off @ weight @ off)
-        if np.abs(off).sum() <= tolerance * goal.sum() or misfit <= least or not misfit < 0.95 * last:
-            return steps
-        steps.append(weight @ off)
-        totals, _ = domain_sums(scored, steps)
+    even = EVENNESS * measure(products)
+
+    def value(at: np.ndarray, squares: float) -> float:
+        return (at @ even @ at + squares) / 2 + goal @ at
+
+    while np.abs(gradient := even @ descent - totals + goal).sum() > tolerance * goal.sum():
+        step, size = -np.linalg.solve(products + even, gradient), 1.0
+        before = value(descent, squares)
+        while True:
+            totals, products, squares = domain_sums(scored, descent + size * step)
+            after = value(descent + size * step, squares)
+            if after <= before + 1e-4 * size * (gradient @ step):
+                break
+            size /= 4
+            if size < 1e-6:  # the sums are not precise enough to descend further
+                return descent
+        descent = descent + size * step
+        if not after < before:
+            break
+    return descent
 
 
 def mixed_documents(docs: DataFrame, labels: DataFrame, targets: tuple[float, ...] = TARGETS) -> DataFrame:
@@ -226,15 +266,15 @@ def mixed_documents(docs: DataFrame, labels: DataFrame, targets: tuple[float, ..
     average. Null and empty texts have no tokens and the domains' prior probabilities. Without
     labelled rows all domains are equally likely. Labels of one id must agree, else toxic wins, then poor.
     """
-    model = fit_domains(labelled_texts(docs, labels))
+    model = fit_domains(training_texts(docs, labels))
     scored = materialize(score(keyed_texts(docs), model, "_id", "_tag").drop("evidence"), "domains")
-    steps = fit_rates(scored, targets)
+    descent = fit_rates(scored, targets)
 
     names = scored.columns
 
     def run(batch: pa.RecordBatch):
         if len(batch):
-            yield {c: batch.column(c) for c in names} | {"rate": rates(np.array(batch.column("p").to_pylist()), steps)}
+            yield {c: batch.column(c) for c in names} | {"rate": rates(np.array(batch.column("p").to_pylist()), descent)}
 
     chance = F.pmod(F.xxhash64("_id", "_tag"), F.lit(2 ** 20)) / F.lit(2.0 ** 20)
     return map_batches(scored, run, StructType([*scored.schema, *StructType.fromDDL("rate double")])).withColumn("copies", F.floor(F.col("rate") + chance))

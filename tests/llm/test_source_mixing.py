@@ -34,6 +34,28 @@ def test_totals_match_targets(spark, data_dir):
     assert abs((mixed.copies * mixed.tokens).sum() / (mixed.rate * mixed.tokens).sum() - 1) < 0.1
 
 
+def least_squares(p, tokens, goal):
+    """Nonnegative rates by minimizing the same sum of squares over one document at a time."""
+    weighted = p * tokens[:, None]
+    inverse = np.linalg.inv(source_mixing.measure(weighted.T @ p))
+    rate = np.ones(len(p))
+    for _ in range(3000):
+        for i, row in enumerate(weighted):
+            slope = row @ inverse @ (weighted.T @ rate - goal) + source_mixing.EVENNESS * tokens[i] * (rate[i] - 1)
+            rate[i] = max(0, rate[i] - slope / (row @ inverse @ row + source_mixing.EVENNESS * tokens[i]))
+    return rate
+
+
+@pytest.mark.parametrize("targets", [(0.85, 0.15, 0.0), (0.2, 0.3, 0.5), (0.0, 1.0, 0.0)])
+def test_rates_equal_a_plain_solver(spark, targets):
+    rng = np.random.default_rng(6)
+    p, tokens = rng.dirichlet([0.7, 0.4, 0.4], 30), rng.integers(1, 900, 30)
+    scored = spark.createDataFrame([(int(t), row.tolist()) for t, row in zip(tokens, p)], "tokens bigint, p array<double>")
+    found = source_mixing.rates(p, source_mixing.fit_rates(scored, targets, epochs=1.0, tolerance=1e-9))
+    goal = np.array(targets) * max(t / s for t, s in zip(tokens @ p, targets) if s > 0)
+    assert np.allclose(found, least_squares(p, tokens, goal), atol=1e-3)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, None, 3), (1, "", 4), (None, "a b", 5), (2, "c d", 6), (2, "c d", 6)], "doc_id bigint, text string, copies int")
     labels = spark.createDataFrame([(2, 1, 0), (2, 1, 0), (None, 1, 1), (1, None, 0)], "doc_id bigint, quality int, toxic int")
