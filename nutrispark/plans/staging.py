@@ -84,15 +84,15 @@ def product_category(tags: Column, main_category: Column) -> Column:
 
 
 def clean_off_rows(products: DataFrame, unit_aware: bool = False, fill_missing: float | None = 0.0,
-                   name: Column | None = None) -> DataFrame:
-    """Clean product rows without deduplicating (keeps ``_ord`` when present).
+                   name: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean product rows without deduplicating (keeps ``_ord`` when present, and the columns ``keep``).
 
     ``name`` overrides the product name before the fallbacks (used when a name comes from
     the edit feed); by default it is chosen from ``product_name``.
     """
     chosen = name if name is not None else pick_localized_name(F.col("product_name"))
     main = F.col("main_category") if "main_category" in products.columns else F.lit(None).cast("string")
-    extra = [F.col(ORD)] if ORD in products.columns else []
+    extra = [F.col(c) for c in (ORD, *keep) if c in products.columns]
     narrowed = products.select(
         F.col("code").alias("food_id"),
         product_description(chosen, F.col("brands"), F.col("categories_tags")).alias("description"),
@@ -128,11 +128,12 @@ def total_vitamins(unit_aware: bool = False) -> Column:
     return z("vitamin_c_mg") + z("vitamin_a_ug") + z("vitamin_d_ug") + z("vitamin_e_mg")
 
 
-def enrich(usda: DataFrame, off: DataFrame, unit_aware: bool = False) -> DataFrame:
+def enrich(usda: DataFrame, off: DataFrame, unit_aware: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Union the cleaned sources (reference foods first) and derive the enrichment columns.
 
     Ids become text before the union; columns a source lacks are null. ``_ord`` carries the
-    stored order: the source's rank in the high bits, then the row's own order.
+    stored order: the source's rank in the high bits, then the row's own order. ``keep`` names further
+    columns to pass on.
     """
     def ordered(df: DataFrame, rank: int) -> DataFrame:
         return df.withColumn(ORD, F.lit(rank * SOURCE_RANK_SHIFT) + F.col(ORD))
@@ -145,7 +146,7 @@ def enrich(usda: DataFrame, off: DataFrame, unit_aware: bool = False) -> DataFra
         vit.alias("total_vitamins"),
         F.when(F.col("energy_kcal") > 0, vit / F.col("energy_kcal")).otherwise(F.lit(0.0)).alias("vitamin_density"),
         F.when(F.col("source") == USDA, F.lit("raw")).otherwise(F.lit("processed")).alias("food_type"),
-        F.col(ORD),
+        F.col(ORD), *keep,
     )
 
 

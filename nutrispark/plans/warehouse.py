@@ -1,7 +1,7 @@
 """Warehouse: star schema, marts and versioned snapshots of the enriched table.
 
-Surrogate keys are the first 15 hex digits of the MD5 of the natural key, read as a long:
-stable between runs, computed row by row, and needing no global numbering. The fact
+Surrogate keys are the MD5 of the natural key: stable between runs, computed row by row, and
+needing no global numbering. The fact
 therefore derives its food, category, source and date keys without any lookup join; the
 only shuffle in building the star is the keep-first of ``dim_food``.
 """
@@ -30,7 +30,7 @@ def surrogate_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws("|", *parts))
 
 
-def _ts(run_ts: dt.datetime) -> Column:
+def timestamp(run_ts: dt.datetime) -> Column:
     """The run timestamp (UTC wall clock) as TIMESTAMP_NTZ, independent of any time-zone setting."""
     return F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
@@ -40,7 +40,7 @@ def dim_food(enriched: DataFrame, run_ts: dt.datetime) -> DataFrame:
     firsts = keep_first(enriched.select("food_id", "description", "brands", ORD).where(F.col("food_id").isNotNull()),
                         ["food_id"])
     return firsts.select(surrogate_key(F.col("food_id")).alias("food_key"), "food_id", "description", "brands",
-                         _ts(run_ts).alias("created_at"))
+                         timestamp(run_ts).alias("created_at"))
 
 
 def dim_category(enriched: DataFrame) -> DataFrame:
@@ -67,8 +67,8 @@ def dim_date(spark: SparkSession, run_ts: dt.datetime) -> DataFrame:
     )
 
 
-def fact_food_nutrition(enriched: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """One fact per enriched row; keys derived from the natural keys, measures copied."""
+def fact_food_nutrition(enriched: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One fact per enriched row; keys derived from the natural keys, measures copied, columns ``keep`` passed on."""
     d = F.lit(run_ts.date())
     return enriched.select(
         surrogate_key(F.col("source"), F.col("food_id")).alias("nutrition_key"),
@@ -78,7 +78,7 @@ def fact_food_nutrition(enriched: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"),
         *[F.coalesce(F.col(m.column), F.lit(0.0)).alias(m.fact_column) for m in FACT_MEASURES],
         F.col("vitamin_density"),
-        _ts(run_ts).alias("created_at"),
+        timestamp(run_ts).alias("created_at"), *keep,
     )
 
 

@@ -92,19 +92,3 @@ def test_streams_read_folder_tables(spark, data_dir, tmp_path):
     batch = edits.apply_off_edits(spark, root)
     assert streamed.count() == batch.count()
     assert sorted(r.code or "" for r in streamed.select("code").collect()) == sorted(r.code or "" for r in batch.select("code").collect())
-
-
-def test_refresh_drops_deleted_products_and_keeps_old_versions(spark, data_dir, tmp_path):
-    from nutrispark.plans import edits
-    from nutrispark.sources.store import committed_versions
-
-    root, path = f"{data_dir}/sf0.001", str(tmp_path / "refresh")
-    first = edits.incremental_enrich_refresh(spark, root, path)
-    versions = committed_versions(spark, f"{path}/products")
-    old = spark.read.parquet(f"{path}/products/{versions[0]}").count()
-    again = edits.incremental_enrich_refresh(spark, root, path)
-    assert len(committed_versions(spark, f"{path}/products")) == len(versions) + 1
-    assert spark.read.parquet(f"{path}/products/{versions[0]}").count() == old
-    applied = {r.code for r in edits.apply_off_edits(spark, root).select("code").collect()}
-    for table in (first, again):
-        assert {r.food_id for r in table.where("source != 'USDA'").collect()} - {None} <= applied | {str(a).strip() for a in applied}

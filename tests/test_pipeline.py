@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from handmade import write_tables
 from nutrispark.functions.names import parse_name_text
-from nutrispark.plans import analytics, edits, graph, quality, recipes, staging, warehouse
+from nutrispark.plans import analytics, edits, graph, quality, recipes, refresh, staging, warehouse
 from nutrispark.sources.raw import read_raw
 from nutrispark.sources.store import read_table
 
@@ -118,8 +118,8 @@ def test_incremental_refresh_equals_rebuild(spark, root):
     from nutrispark.plans.staging import ENRICHED_COLUMNS, clean_usda, enrich
     from nutrispark.sources.raw import read_raw
 
-    first = edits.incremental_enrich_refresh(spark, root).collect()
-    again = edits.incremental_enrich_refresh(spark, root).collect()
+    first = refresh.incremental_enrich_refresh(spark, root).collect()
+    again = refresh.incremental_enrich_refresh(spark, root).collect()
     assert sorted(map(str, first)) == sorted(map(str, again))
     applied = edits.apply_edits_df(read_raw(spark, root, "off_products"), read_raw(spark, root, "off_edits"),
                                    keep_main_category=True).withColumn("_ord", F.lit(0).cast("long"))
