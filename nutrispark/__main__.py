@@ -2,6 +2,9 @@
 
     python -m nutrispark staging   --data-root /data/raw
     python -m nutrispark warehouse --data-root /data/raw --run-ts 2025-01-01T00:00:00
+    python -m nutrispark staging   --data-root /data/raw --document /data/foods.json
+    python -m nutrispark refresh   --data-root /data/raw
+    python -m nutrispark snapshot  --data-root /data/raw --label 20250101_000000
     python -m nutrispark graph     --data-root /data/raw [--per-source 50 --total 200]
     python -m nutrispark land      --data-root /data/raw
     python -m nutrispark land-document --data-root /data/raw --document /data/foods.json
@@ -22,10 +25,11 @@ from nutrispark.session import build_session
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="nutrispark", description=__doc__.split("\n")[0])
-    p.add_argument("job", choices=["staging", "warehouse", "graph", "land", "land-document", "stream-products", "stream-edits",
+    p.add_argument("job", choices=["staging", "warehouse", "refresh", "snapshot", "graph", "land", "land-document", "stream-products", "stream-edits",
                                    "stream-daily-counts", "stream-category-stats"])
     p.add_argument("--data-root", required=True, help="folder holding the raw tables as <name>.parquet")
-    p.add_argument("--document", default=None, help="land-document: reference foods as a JSON document")
+    p.add_argument("--document", default=None, help="staging, land-document: reference foods as a JSON document")
+    p.add_argument("--label", default=None, help="snapshot: the stored version to print a sample of, as yyyyMMdd_HHmmss")
     p.add_argument("--output", default=None, help="folder for the job's tables (default: under spark.checkpoint.dir)")
     p.add_argument("--run-ts", default=None, help="run timestamp, ISO format (default: now, UTC)")
     p.add_argument("--off-cap", type=int, default=0, help="staging: keep only the first N product rows (0: all)")
@@ -41,18 +45,31 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.job == "land-document" and not args.document:
         parser.error("land-document needs --document")
+    if args.job == "snapshot" and not args.label:
+        parser.error("snapshot needs --label")
     run_ts = (dt.datetime.fromisoformat(args.run_ts) if args.run_ts
               else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
     spark = build_session(f"nutrispark-{args.job}", master=args.master)
     root = args.data_root
     if args.job == "staging":
         from nutrispark.plans.staging import run_staging, staged_root_for
-        out = run_staging(spark, root, args.output or staged_root_for(spark, root), args.unit_aware, args.off_cap)
+        out = run_staging(spark, root, args.output or staged_root_for(spark, root), args.unit_aware, args.off_cap, args.document)
         print(f"enriched\t{out.count()}")
     elif args.job == "warehouse":
         from nutrispark.plans.warehouse import warehouse_full_run
         for r in warehouse_full_run(spark, root, run_ts, args.output).collect():
             print(f"{r.object}\t{r.rows}")
+    elif args.job == "refresh":
+        from nutrispark.plans.refresh import refresh_warehouse
+        from nutrispark.session import published_dir
+        for name, table in refresh_warehouse(spark, root, args.output or published_dir(spark, "warehouse"), run_ts).items():
+            print(f"{name}\t{table.count()}")
+    elif args.job == "snapshot":
+        from nutrispark.plans.warehouse import read_snapshot
+        from nutrispark.session import published_dir
+        version = read_snapshot(spark, args.output or published_dir(spark, "snapshots"), args.label)
+        version.show(truncate=False)
+        print(f"{args.label}\t{version.count()}")
     elif args.job == "graph":
         from nutrispark.plans.graph import food_graph_full_run
         for r in food_graph_full_run(spark, root, run_ts, args.per_source, args.total, args.output).collect():

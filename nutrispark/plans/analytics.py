@@ -94,32 +94,54 @@ def cache_category_stats(spark: SparkSession, root: str, run_ts: dt.datetime = D
 
 # ---------------------------------------------------------------- distributions
 
-def exact_median(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count), without
-    collecting any group in one task.
+def exact_median(df: DataFrame, group: str | list[str], value: str, accuracy: int = 10000) -> DataFrame:
+    """Exact ``median`` per group (mean of the two middle values for an even count).
 
-    ``percentile_approx`` brackets the middle ranks within a known rank error; only the
-    rows inside the bracket (a 2/accuracy share of each group) are ranked exactly, and the
-    rows below it are only counted.
+    ``percentile_approx`` brackets the middle ranks within a known rank error. The rows are counted per
+    distinct value, which Spark combines before the shuffle, and only the values inside the bracket
+    are put in order. So neither a large group nor a value held by most rows meets in one task.
     """
-    vals = df.select(F.col(group).alias("_g"), F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    groups = [group] if isinstance(group, str) else group
+    vals = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     eps = 2.0 / accuracy
-    bounds = vals.groupBy("_g").agg(
+    bounds = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", F.greatest(F.lit(0.0), F.lit(0.5 - eps)), accuracy).alias("_lo"),
         F.percentile_approx("_v", F.least(F.lit(1.0), F.lit(0.5 + eps)), accuracy).alias("_hi"),
     )
-    tagged = vals.join(bounds, "_g")
-    below = tagged.groupBy("_g").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy("_g").orderBy("_v")
-    ranked = (inside.join(below, "_g")
-              .withColumn("_rank", F.row_number().over(w) + F.col("_below")))
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    return ranked.groupBy("_g").agg(
-        F.avg(F.when((F.col("_rank") == k1) | (F.col("_rank") == k2), F.col("_v"))).alias("median")
-    ).withColumnRenamed("_g", group)
+    # Values below the bracket count as one.
+    counts = vals.groupBy(*groups, "_v").count().join(bounds, groups).where("_v <= _hi")
+    counts = (counts.withColumn("_v", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")))
+              .groupBy(*groups, "_v", "_n").agg(F.sum("count").alias("_rows")))
+    upto = F.sum("_rows").over(Window.partitionBy(*groups).orderBy(F.asc_nulls_first("_v")))
+    ranked = counts.withColumn("_last", upto).withColumn("_first", F.col("_last") - F.col("_rows") + 1)
+
+    def holds(rank) -> F.Column:
+        return F.max(F.when(rank.between(F.col("_first"), F.col("_last")), F.col("_v")))
+
+    return ranked.groupBy(*groups).agg(
+        ((holds(F.floor((F.col("_n") + 1) / 2)) + holds(F.floor(F.col("_n") / 2) + 1)) / 2).alias("median"))
+
+
+def nutrient_outliers(enriched: DataFrame, limit: float = 3.5) -> DataFrame:
+    """Foods whose value is over ``limit`` robust deviations from the median of their category.
+
+    One row per food and nutrient with the category's median (``centre``), the median distance from it
+    (``mad``) and the ``score``. Only values above zero take part, as zero also stands for a missing one.
+    """
+    groups = ["category", "nutrient"]
+    values = enriched.select("source", "food_id", "category", *MEASURE_COLUMNS).unpivot(
+        ["source", "food_id", "category"], list(MEASURE_COLUMNS), "nutrient", "value").where("value > 0")
+    away = values.join(exact_median(values, groups, "value").withColumnRenamed("median", "centre"), groups)
+    away = away.withColumn("_away", F.abs(F.col("value") - F.col("centre")))
+    mads = exact_median(away, groups, "_away").withColumnRenamed("median", "mad").where("mad > 0")
+    return (away.join(mads, groups).withColumn("score", (F.col("value") - F.col("centre")) / (F.lit(1.4826) * F.col("mad")))
+            .where(F.abs("score") > limit)
+            .select("source", "food_id", "nutrient", "category", "value", "centre", "mad", "score"))
+
+
+def nutrient_density_outliers_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return nutrient_outliers(_enriched(spark, root))
 
 
 def density_by_food_type(spark: SparkSession, root: str) -> DataFrame:

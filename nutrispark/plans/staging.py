@@ -28,8 +28,8 @@ from nutrispark.functions.text import normalize_text
 from nutrispark.operators.dedup import keep_first
 from nutrispark.operators.limits import first_rows
 from nutrispark.session import work_dir
-from nutrispark.sources.raw import ORD, RAW_SCHEMAS, raw_path, read_raw
-from nutrispark.sources.store import current_version_path, file_stamps, read_table, replace_table
+from nutrispark.sources.raw import ORD, RAW_SCHEMAS, raw_path, read_raw, read_usda_document
+from nutrispark.sources.store import current_version_path, file_stamps, read_table, replace_table, replace_tables
 
 USDA_COLUMNS: list[str] = ["source", "food_id", "description", "category",
                            *[m.column for m in USDA_MEASURES]]
@@ -158,22 +158,23 @@ def build_enriched(spark: SparkSession, root: str, unit_aware: bool = False, off
 
 
 def run_staging(spark: SparkSession, raw_root: str, staged_root: str, unit_aware: bool = False,
-                off_cap: int = 0) -> DataFrame:
+                off_cap: int = 0, document: str | None = None) -> DataFrame:
     """Write the staged reference-food, product and enriched tables; return the enriched rows.
 
+    Reference foods come from the table under ``raw_root`` or, if given, from the published JSON ``document``.
+
     Each table is committed as a new version (``nutrispark.sources.store``): readers never
     see a partial table, and a run stopped midway and started again ends with the same
     tables. The enriched table is built from the staged tables just written, so the two
     cleaners run once. All inputs are checked before anything is written.
     """
-    for table in ("usda_foods", "off_products"):
-        spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(raw_root, table))
+    foods = read_usda_document(spark, document) if document else read_raw(spark, raw_root, "usda_foods")
+    products = read_raw(spark, raw_root, "off_products")
     root = staged_root.rstrip("/")
     suffix = "_unit_aware" if unit_aware else ""
-    usda = replace_table(clean_usda(read_raw(spark, raw_root, "usda_foods"), unit_aware),
-                         f"{root}/usda_clean{suffix}")
-    off = replace_table(clean_off(read_raw(spark, raw_root, "off_products"), unit_aware),
-                        f"{root}/off_clean{suffix}")
+    cleaned = replace_tables({"usda": (clean_usda(foods, unit_aware), f"{root}/usda_clean{suffix}", None),
+                              "off": (clean_off(products, unit_aware), f"{root}/off_clean{suffix}", None)})
+    usda, off = cleaned["usda"], cleaned["off"]
     return replace_table(enrich(usda, first_rows(off, off_cap), unit_aware), f"{root}/enriched{suffix}")
 
 
