@@ -3,13 +3,15 @@
 Every stream keeps its progress in a checkpoint folder under the shared checkpoint root
 and writes each micro-batch idempotently: a batch's output goes to its own
 ``batch_id=<n>`` partition (dynamic partition overwrite), so a batch replayed after a
-restart replaces exactly what its first attempt wrote. Rows arrive in file order; within a
-batch the row's file position orders it, and batches order the files.
+restart replaces exactly what its first attempt wrote. Files arrive in any order; where the first
+record counts, it is the first by file name and position, as in the batch jobs. The folder of a
+stream depends on its name and its source alone, so a stream resumes after new files and new releases.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from nutrispark.functions.rounding import exact_units, half_even_quotient
 from nutrispark.operators.dedup import keep_first
 from nutrispark.plans.edits import APPLY_COLUMNS, latest_versions, normalized_action, versions
-from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich, input_fingerprint
-from nutrispark.session import work_dir
+from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich
+from nutrispark.session import published_dir
 from nutrispark.sources.raw import (
     OFF_EDITS_SCHEMA, OFF_PRODUCTS_SCHEMA, ORD, raw_path, read_raw, stored_schema, with_declared_names)
 from nutrispark.sources.store import is_folder, path_exists
@@ -26,9 +28,13 @@ from nutrispark.sources.store import is_folder, path_exists
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
+# Place of a row in its table: file, then position in the file.
+PLACE = "_place"
+
+
 def _stream_root(spark: SparkSession, root: str, name: str) -> str:
-    token = input_fingerprint(spark, root, ("off_products", "off_edits"))
-    return work_dir(spark, "streams", token, name)
+    source = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return published_dir(spark, "streams", source, name)
 
 
 def _source(spark: SparkSession, root: str, table: str, schema, max_files_per_trigger: int) -> DataFrame:
@@ -90,26 +96,36 @@ def _run(query_builder, checkpoint: str) -> None:
 # ---------------------------------------------------------------- products
 
 def clean_product_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
-    """New first records of this batch, cleaned: first per code in the batch, codes seen before dropped."""
-    ordered = _ordered_batch(batch)
-    firsts = keep_first(ordered, ["code"])
+    """The batch's first record of each code, cleaned, unless an earlier batch brought one that stands before it."""
+    firsts = keep_first(batch.withColumn(PLACE, F.struct("_file", "_row_index")).drop("_file", "_row_index"), ["code"], PLACE)
     earlier = _earlier_batches(spark, table, batch_id)
     if earlier is not None:
-        firsts = firsts.join(earlier.select(F.col("food_id").alias("code")), "code", "left_anti")
-    return clean_off_rows(firsts)
+        seen = earlier.groupBy(F.col("food_id").alias("code")).agg(F.min(PLACE).alias("_seen"))
+        firsts = firsts.join(seen, "code", "left").where(F.col("_seen").isNull() | (F.col(PLACE) < F.col("_seen"))).drop("_seen")
+    return clean_off_rows(firsts, keep=(PLACE,))
+
+
+def first_records(rows: DataFrame) -> DataFrame:
+    """The rows that count: a record replaces those of its code that stand after it, whenever they arrived."""
+    return keep_first(rows, ["food_id"], PLACE)
 
 
 def stream_clean_products(spark: SparkSession, root: str, stream_root: str | None = None,
                           max_files_per_trigger: int = 1, on_batch=None) -> str:
-    """Run the product cleaning stream to the end of the available input; returns the staged table path."""
+    """Run the product cleaning stream to the end of the available input; returns the staged table path.
+
+    ``on_batch(new, replaced, batch_id)`` gets the rows that each batch adds and those that they replace.
+    """
     base = stream_root or _stream_root(spark, root, "clean_off_products")
     table = f"{base}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_product_batch(spark, batch, batch_id, table)
-        _write_batch(cleaned, table, batch_id)
+        _write_batch(clean_product_batch(spark, batch, batch_id, table), table, batch_id)
         if on_batch is not None:
-            on_batch(spark.read.parquet(table).where(F.col("batch_id") == batch_id), batch_id)
+            stored = spark.read.parquet(table)
+            new = stored.where(F.col("batch_id") == batch_id)
+            replaced = first_records(stored.where(F.col("batch_id") < batch_id).join(new.select("food_id"), "food_id", "left_semi"))
+            on_batch(new, replaced, batch_id)
 
     spark.read.schema(OFF_PRODUCTS_SCHEMA).parquet(raw_path(root, "off_products"))
     stream = _file_stream(spark, root, "off_products", max_files_per_trigger)
@@ -119,7 +135,7 @@ def stream_clean_products(spark: SparkSession, root: str, stream_root: str | Non
 
 def stream_clean_off_products(spark: SparkSession, root: str, stream_root: str | None = None) -> DataFrame:
     table = stream_clean_products(spark, root, stream_root)
-    return spark.read.parquet(table).select(*OFF_COLUMNS)
+    return first_records(spark.read.parquet(table)).select(*OFF_COLUMNS)
 
 
 def stream_category_stats(spark: SparkSession, root: str, stream_root: str | None = None,
@@ -127,8 +143,9 @@ def stream_category_stats(spark: SparkSession, root: str, stream_root: str | Non
     """Per-category product statistics kept up to date from the cleaning stream.
 
     Each batch adds its new rows' counts and exact sums (integer units, so the result does
-    not depend on how rows fall into batches) to the running totals and stores the result
-    as that batch's snapshot (replayable), then refreshes the key-value table.
+    not depend on how rows fall into batches) to the running totals, takes off those of rows that
+    they replace, and stores the result as that batch's snapshot (replayable), then refreshes the
+    key-value table.
     """
     from nutrispark.plans.analytics import write_category_cache
 
@@ -141,23 +158,20 @@ def stream_category_stats(spark: SparkSession, root: str, stream_root: str | Non
                            half_even_quotient(F.col("s_protein"), F.col("n_protein"), 2).alias("avg_protein_g"),
                            half_even_quotient(F.col("s_density"), F.col("n_density"), 4).alias("avg_vitamin_density"))
 
-    def update(new_rows: DataFrame, batch_id: int) -> None:
-        enriched = enrich(_empty_usda(spark), new_rows.drop("batch_id"))
-        batch_sums = enriched.where(F.col("category").isNotNull()).groupBy("category").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(exact_units(F.col("energy_kcal"))).alias("s_energy"), F.count("energy_kcal").alias("n_energy"),
-            F.sum(exact_units(F.col("protein_g"))).alias("s_protein"), F.count("protein_g").alias("n_protein"),
-            F.sum(exact_units(F.col("vitamin_density"))).alias("s_density"),
-            F.count("vitamin_density").alias("n_density"))
+    def totals(rows: DataFrame, sign: int) -> DataFrame:
+        enriched = enrich(_empty_usda(spark), rows.withColumn(ORD, F.lit(0).cast("long"))).where(F.col("category").isNotNull())
+        return enriched.groupBy("category").agg(
+            (sign * F.count(F.lit(1))).alias("n"),
+            *[(sign * total).alias(name) for short, column in (("energy", "energy_kcal"), ("protein", "protein_g"), ("density", "vitamin_density"))
+              for name, total in ((f"s_{short}", F.sum(exact_units(F.col(column)))), (f"n_{short}", F.count(column)))])
+
+    def update(new: DataFrame, replaced: DataFrame, batch_id: int) -> None:
+        batch_sums = totals(new, 1).unionByName(totals(replaced, -1))
         earlier = _earlier_batches(spark, sums_path, batch_id)
-        if earlier is not None and earlier.limit(1).count() > 0:
+        if earlier is not None and not earlier.isEmpty():
             last = earlier.agg(F.max("batch_id")).first()[0]
-            combined = (earlier.where(F.col("batch_id") == last).drop("batch_id").unionByName(batch_sums)
-                        .groupBy("category").agg(*[F.sum(c).alias(c) for c in
-                                                   ("n", "s_energy", "n_energy", "s_protein", "n_protein",
-                                                    "s_density", "n_density")]))
-        else:
-            combined = batch_sums
+            batch_sums = earlier.where(F.col("batch_id") == last).drop("batch_id").unionByName(batch_sums)
+        combined = batch_sums.groupBy("category").agg(*[F.sum(c).alias(c) for c in batch_sums.columns if c != "category"]).where("n > 0")
         _write_batch(combined, sums_path, batch_id)
         latest = spark.read.parquet(sums_path).where(F.col("batch_id") == batch_id).drop("batch_id")
         write_category_cache(stats_from(latest), f"{base}/cache", run_ts)
