@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -67,6 +68,13 @@ def slices_by_size(sizes: list[int], limit: int) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+def slices_of_texts(batch: pa.RecordBatch, limit: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose column ``text`` has ``limit`` bytes at most; a longer text stands alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+    for part in slices_by_size(sizes, limit):
+        yield batch.slice(part.start, part.stop - part.start)
+
+
 def hashed_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int) -> np.ndarray:
     """Count the 64-bit values that ``hashes`` yields for each batch in 2**bits cells, by their highest bits.
 

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nutrispark.llm.tables import NO_ID, keyed_texts, read
+from nutrispark.llm.tables import NO_ID, keyed_texts, read, slices_of_texts
 from nutrispark.session import work_dir
 from nutrispark.sources.store import new_version
 
@@ -36,6 +36,8 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 FRAME_TOKENS = 2 ** 19
 MEMO_WORDS = 1_000_000
+# Compressed bytes that a task reads back.
+READ_BYTES = 2 ** 24
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _ATTACHED = "\0"
 _MARK_AFTER_WORD = re.compile(r"(?<=[0-9A-Za-z\u00e0-\u00f6])([.,])(?=[ \n])")
@@ -75,9 +77,9 @@ class TextEncoder:
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of words that follow a space each, many at a time: only their first tokens begin with a space."""
-        for first in range(0, len(words), 64):
-            some = words[first:first + 64]
-            ids = np.array(self._tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, np.uint32)
+        runs = [" " + " ".join(words[first:first + 64]) for first in range(0, len(words), 64)]
+        for run in self._tokenizer.encode_batch_fast(runs, add_special_tokens=False):
+            ids = np.array(run.ids, np.uint32)
             bounds = [*(4 * np.flatnonzero(self._spaced[ids])).tolist(), 4 * len(ids)]
             data = ids.tobytes()
             yield from [data[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
@@ -124,19 +126,21 @@ class FrameWriter:
 
     def _clear(self) -> None:
         self._ids: list[int] = []
-        self._tokens: list[np.ndarray] = []
+        self._tokens: list[bytes] = []
         self._size = 0
 
-    def add(self, doc_id: int, tokens: np.ndarray) -> Iterator[dict]:
+    def add(self, doc_id: int, tokens: bytes) -> Iterator[dict]:
+        """Append a document with its token ids as little-endian uint32."""
         self._ids.append(doc_id)
-        self._tokens.append(tokens.astype(self._type))
-        self._size += len(tokens)
+        self._tokens.append(tokens)
+        self._size += len(tokens) // 4
         if self._size >= FRAME_TOKENS:
             yield self._flush()
 
     def _flush(self) -> dict:
         content = b"".join([struct.pack("<I", len(self._ids)), np.array(self._ids, "<i8").tobytes(),
-                            np.array([len(t) for t in self._tokens], "<u4").tobytes(), *[t.tobytes() for t in self._tokens]])
+                            np.array([len(t) // 4 for t in self._tokens], "<u4").tobytes(),
+                            np.frombuffer(b"".join(self._tokens), "<u4").astype(self._type).tobytes()])
         packed = zstandard.ZstdCompressor(level=3).compress(content)
         self._out.write(packed)
         row = {"file": self.name, "frame": len(self._table), "offset": self._offset, "size": len(packed),
@@ -205,13 +209,12 @@ def write_documents(docs: DataFrame, specification: str, folder: str, end_id: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.shared(shared.value)
         part = TaskContext.get().partitionId()
-        writer, rows = None, []
+        writer, rows, end = None, [], struct.pack("<I", end_id)
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                some = batch.slice(first, 1000)
+            for some in slices_of_texts(batch):
                 for doc_id, ids in zip(some.column("_id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
                     writer = writer or FrameWriter(folder, f"part-{part:05d}-{uuid.uuid4().hex}.zst", id_type)
-                    rows += writer.add(doc_id, np.append(np.frombuffer(ids, np.uint32), np.uint32(end_id)))
+                    rows += writer.add(doc_id, ids + end)
         if writer:
             rows += writer.close()
             yield pa.RecordBatch.from_pylist([r | {"part": part} for r in rows], schema)
@@ -252,7 +255,8 @@ def read_documents(spark: SparkSession, folder: str, specification: str, doc_ids
                     pa.array([None if ids[i] == NO_ID else int(ids[i]) for i in keep], pa.int64()), pa.array(starts[keep], pa.int64()),
                     pa.array([tokens[i].astype("<u4").tobytes() for i in keep], pa.binary())], ["doc_id", "start", "tokens"])
 
-    return frames.select("file", "frame", "start").repartition("file", "frame").mapInArrow(run, "doc_id bigint, start bigint, tokens binary")
+    tasks = 1 + (frames.agg(F.sum("size")).first()[0] or 0) // READ_BYTES
+    return frames.select("file", "frame", "start").repartition(tasks, "file", "frame").mapInArrow(run, "doc_id bigint, start bigint, tokens binary")
 
 
 def vocabulary_text(name: str, folder: str | None = None) -> str:
