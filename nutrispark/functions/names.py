@@ -7,7 +7,7 @@ for the array form and Spark's VARIANT type for JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -52,7 +52,10 @@ def parse_name_text(text: Column) -> Column:
     * object: its ``text`` value when the key exists (null if null), else ``main`` if a
       string, else ``en`` if a string, else null;
     * array: the object elements as ``{lang, text}``, resolved by ``pick_localized_name``.
+
+    Of repeated keys the last counts, as common parsers do it.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = (text.startswith("[") & text.endswith("]")) | (text.startswith("{") & text.endswith("}"))
     parsed = F.when(wrapped, parse_whole_json(text))
     is_object = text.startswith("{")

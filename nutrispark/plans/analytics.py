@@ -23,11 +23,10 @@ from nutrispark.operators.dedup import keep_first
 from nutrispark.operators.limits import top_k_per_group
 from nutrispark.plans.staging import (
     enriched_table,
-    input_fingerprint,
     product_category,
     staged_table,
 )
-from nutrispark.session import work_dir
+from nutrispark.session import published_dir
 from nutrispark.sources.raw import ORD, read_raw
 from nutrispark.sources.store import replace_table
 
@@ -88,8 +87,8 @@ def live_entries(cache: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def cache_category_stats(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    path = work_dir(spark, "cache", input_fingerprint(spark, root, ("usda_foods", "off_products")), "category_stats")
-    return write_category_cache(category_stats(spark, root), path, run_ts)
+    """Publish the statistics where readers find them, whatever input or release wrote them."""
+    return write_category_cache(category_stats(spark, root), published_dir(spark, "category_stats_cache"), run_ts)
 
 
 # ---------------------------------------------------------------- distributions

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nutrispark.catalog import MEASURE_COLUMNS, OFF, USDA
-from nutrispark.functions.text import is_blank
+from nutrispark.functions.text import is_blank, normalize_text
 from nutrispark.operators.dedup import keep_first
 from nutrispark.operators.limits import balanced_sample
 from nutrispark.plans.staging import ENRICHED_COLUMNS, enriched_table, input_fingerprint
 from nutrispark.session import work_dir
-from nutrispark.sources.raw import ORD
+from nutrispark.sources.raw import ORD, read_raw
 from nutrispark.sources.store import current_version_path, materialize, read_table, replace_tables
 
 NUMERIC_COLUMNS: tuple[str, ...] = (*MEASURE_COLUMNS, "total_vitamins", "vitamin_density")
@@ -135,6 +135,38 @@ def build_food_graph(spark: SparkSession, root: str, per_source: int | None = No
     return edges
 
 
+def with_dishes(vertices: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vertices of the graph with its dishes, and the edges that start at a dish.
+
+    ``lines`` are recipe lines without repeats. A dish HAS_INGREDIENT each food of its usable lines, with
+    the grams of all of them, and is IN_CATEGORY of its own category, whose vertex is added if it is new.
+    """
+    dish = F.concat(F.lit("Dish:"), F.col("dish_id").cast("string"))
+    foods = vertices.where("label = 'Food'").select(F.col("id").alias("dst"))
+    ingredients = (lines.where("grams > 0").select(dish.alias("src"), F.concat(F.lit("Food:"), "food_id").alias("dst"), "grams")
+                   .groupBy("src", "dst").agg(F.sum("grams").alias("amount")).join(foods, "dst", "left_semi")
+                   .select("src", "dst", F.lit("HAS_INGREDIENT").alias("type"), "amount"))
+    category = normalize_text(F.col("dish_category"))
+    named = lines.where(~is_blank(F.col("dish_category"))).select("dish_id", category.alias("category")).distinct()
+    categories = named.select(dish.alias("src"), F.concat(F.lit("Category:"), "category").alias("dst"),
+                              F.lit("IN_CATEGORY").alias("type"), F.lit(None).cast("double").alias("amount"))
+    dishes = _vertex(lines.groupBy("dish_id").agg(F.min_by("dish_name", "line_no").alias("dish_name")), "Dish",
+                     F.col("dish_id").cast("string"), description=F.col("dish_name"))
+    new = _vertex(named.select("category").distinct(), "Category", F.col("category")).join(vertices.select("id"), "id", "left_anti")
+    return vertices.unionByName(dishes).unionByName(new), ingredients.unionByName(categories)
+
+
+def build_recipe_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Store the food graph extended by dishes and their ingredients; return the dishes' edges."""
+    vertices, edges = stored_graph(spark, root)
+    lines = read_raw(spark, root, "recipe_lines", ordered=False).where("dish_id is not null").dropDuplicates()
+    all_vertices, dish_edges = with_dishes(vertices, lines)
+    target = f"{graph_root_for(spark, root)}/with_dishes"
+    stored = replace_tables({"vertices": (all_vertices, f"{target}/vertices", ["label"]),
+                             "edges": (edges.unionByName(dish_edges), f"{target}/edges", ["type"])})
+    return stored["edges"].where(F.col("src").startswith("Dish:")).select(*EDGE_COLUMNS)
+
+
 def graph_vertices(spark: SparkSession, root: str) -> DataFrame:
     return stored_graph(spark, root)[0]
 

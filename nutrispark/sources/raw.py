@@ -201,6 +201,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def _hash_files(batches):
     import hashlib
     import posixpath
+    import re
     from urllib.parse import urlparse
 
     import pandas as pd
@@ -213,7 +214,7 @@ def _hash_files(batches):
             if parsed.scheme in ("", "file"):
                 filesystem, inner = pafs.LocalFileSystem(), parsed.path
             else:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
+                filesystem, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))  # Hadoop's names of S3
             digest = hashlib.sha256()
             with filesystem.open_input_stream(inner) as stream:
                 while True:

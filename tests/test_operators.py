@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from nutrispark.operators.components import connected_components
 from nutrispark.operators.dedup import keep_first
 from nutrispark.operators.limits import balanced_sample, first_rows
+from nutrispark.sources.raw import FILE_RANK_SHIFT
 from nutrispark.plans.analytics import exact_median
 from nutrispark.plans.similarity import jaccard_pairs, nearest_neighbors
 
@@ -168,3 +169,16 @@ def test_table_versions_commit_atomically(spark, tmp_path):
     assert read_table(spark, path).count() == 3
     write_table(spark.range(5), path)
     assert read_table(spark, path).count() == 5
+
+
+def test_large_caps_and_samples_equal_plain_slices(spark):
+    order = [(i % 3) * FILE_RANK_SHIFT + i // 3 for i in range(300_000)]
+    rows = spark.range(300_000).selectExpr(f"(id % 3) * {FILE_RANK_SHIFT} + id div 3 as _ord", "if(id % 10 = 0, 'b', if(id % 1000 = 1, null, 'a')) as source")
+    for n in (1, 65_536, 100_001, 165_537, 299_999, 400_000):
+        got = first_rows(rows, n)
+        assert got.count() == min(n, 300_000) and got.agg({"_ord": "max"}).first()[0] == sorted(order)[:n][-1]
+    by_source = {s: sorted(o for i, o in enumerate(order) if (i % 10 == 0) == (s == "b") and (i % 10 == 0 or i % 1000 != 1)) for s in "ab"}
+    for per_source, total in ((70_000, 0), (70_000, 90_000), (70_000, 5)):
+        want = [("a", o) for o in by_source["a"][:per_source]] + [("b", o) for o in by_source["b"][:per_source]]
+        got = [(r.source, r._ord) for r in balanced_sample(rows, per_source, total).collect()]
+        assert got == (want[:total] if total else want)

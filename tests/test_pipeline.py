@@ -103,6 +103,11 @@ def test_name_variants(spark):
     assert [got[i] for i in range(len(cases))] == [c[1] for c in cases]
 
 
+def test_last_of_repeated_json_keys_counts(spark):
+    df = spark.createDataFrame([('{"text":"A","text":"B"}',), ('[{"lang":"en","text":"A","text":"C"}]',)], "s string")
+    assert [r.name for r in df.select(parse_name_text(F.col("s")).alias("name")).collect()] == ["B", "C"]
+
+
 def test_edits_apply_and_diff(spark, root):
     applied = {r.code: r for r in edits.apply_off_edits(spark, root).collect()}
     assert set(applied) == {"001", "002", "003", "005", "006"}
@@ -205,3 +210,40 @@ def test_products_with_amounts_named_100g(spark, root, tmp_path):
     products.withColumn("nutriments", F.col("nutriments").cast(lacking)).write.parquet(f"{tmp_path}/b/off_products.parquet")
     with pytest.raises(ValueError, match="neither"):
         read_raw(spark, f"{tmp_path}/b", "off_products")
+
+
+def test_dishes_in_the_graph(spark, root):
+    edges = {(r.src, r.dst, r.type): r.amount for r in graph.build_recipe_graph(spark, root).collect()}
+    assert edges == {
+        ("Dish:10", "Food:1", "HAS_INGREDIENT"): 50.0, ("Dish:10", "Food:2", "HAS_INGREDIENT"): 100.0,
+        ("Dish:10", "Category:fats and oils", "IN_CATEGORY"): None, ("Dish:11", "Category:sweets", "IN_CATEGORY"): None}
+    stored = f"{graph.graph_root_for(spark, root)}/with_dishes"
+    vertices, every = read_table(spark, f"{stored}/vertices"), read_table(spark, f"{stored}/edges")
+    ids = {r.id for r in vertices.collect()}
+    assert vertices.count() == len(ids) and {"Dish:10", "Dish:11", "Category:sweets"} <= ids
+    assert {end for r in every.collect() for end in (r.src, r.dst)} <= ids
+    assert every.count() == graph.build_food_graph(spark, root).count() + len(edges)
+
+
+def test_every_integrity_rule_can_fire(spark, root):
+    """A star and graph spoiled for the test: each table holds every fault that its rules look for."""
+    star = warehouse.star_schema(spark, root)
+    spoiled = {}
+    for name, table in star.items():
+        faults = table.limit(1)
+        for column in table.columns:
+            if column in ("food_id", "category_name", "source_name", "category_type"):
+                faults = faults.withColumn(column, F.repeat(F.lit("x"), F.lit(300)))
+        missing = table.limit(1)
+        for column in ("food_id", "description", "category_name"):
+            if column in table.columns:
+                missing = missing.withColumn(column, F.lit(None).cast("string"))
+        if name == "fact_food_nutrition":
+            for column in ("food_key", "source_key", "category_key"):
+                faults = faults.withColumn(column, F.lit("unknown"))
+            faults = faults.withColumn("date_key", F.lit(0))
+        spoiled[name] = table.unionByName(table).unionByName(faults).unionByName(missing)
+    vertices, edges = graph.stored_graph(spark, root)
+    lost = edges.limit(1).withColumn("src", F.lit("Food:lost")).withColumn("dst", F.lit("Brand:lost"))
+    found = warehouse.check_star_integrity_df(spoiled, vertices.unionByName(vertices), edges.unionByName(lost)).collect()
+    assert len(found) > 15 and [(r.table, r.rule) for r in found if r.violations == 0] == []
