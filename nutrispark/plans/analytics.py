@@ -15,13 +15,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nutrispark.catalog import MEASURE_COLUMNS
+from nutrispark.catalog import FACT_MEASURES, MEASURE_COLUMNS, OFF, USDA
 from nutrispark.functions.categories import in_vocabulary, mapped_tags
 from nutrispark.functions.rounding import mean_half_even
 from nutrispark.functions.text import collapse_ws, strip_ws
 from nutrispark.operators.dedup import keep_first
 from nutrispark.operators.limits import top_k_per_group
 from nutrispark.plans.staging import (
+    clean_off,
+    clean_usda,
     enriched_table,
     product_category,
     staged_table,
@@ -158,6 +160,35 @@ def density_by_food_type(spark: SparkSession, root: str) -> DataFrame:
         F.col("median").alias("median_density"), "max_density")
 
 
+def standardized_comparison(usda: DataFrame, off: DataFrame) -> DataFrame:
+    """Mean of each nutrient per source over the categories that both have, each category weighing the same.
+
+    ``usda`` and ``off`` are cleaned foods with null for amounts that are not stated; those are left out. A
+    category takes part with two amounts from each source. ``std_error`` is that of the difference.
+    """
+    nutrients = [m.column for m in FACT_MEASURES]
+
+    def long(df: DataFrame) -> DataFrame:
+        return df.select("source", "category", *nutrients).unpivot(["source", "category"], nutrients, "nutrient", "amount").where("amount is not null")
+
+    def of(source: str) -> list[Column]:
+        amount = F.when(F.col("source") == source, F.col("amount"))
+        return [F.count(amount).alias(f"n_{source}"), F.avg(amount).alias(f"avg_{source}"), F.var_samp(amount).alias(f"var_{source}")]
+
+    cells = (long(usda).unionByName(long(off)).where("category != 'unknown'").groupBy("nutrient", "category").agg(*of(USDA), *of(OFF))
+             .where((F.col(f"n_{USDA}") >= 2) & (F.col(f"n_{OFF}") >= 2)))
+    spread = F.col(f"var_{USDA}") / F.col(f"n_{USDA}") + F.col(f"var_{OFF}") / F.col(f"n_{OFF}")
+    means = cells.groupBy("nutrient").agg(
+        F.count("*").alias("categories"), F.avg(f"avg_{USDA}").alias("avg_usda"), F.avg(f"avg_{OFF}").alias("avg_off"), F.sum(spread).alias("_spread"))
+    return means.select("nutrient", "categories", "avg_usda", "avg_off", (F.col("avg_off") - F.col("avg_usda")).alias("difference"),
+                        (F.sqrt("_spread") / F.col("categories")).alias("std_error"))
+
+
+def standardized_source_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return standardized_comparison(clean_usda(read_raw(spark, root, "usda_foods"), unit_aware=True, fill_missing=None),
+                                   clean_off(read_raw(spark, root, "off_products"), unit_aware=True, fill_missing=None))
+
+
 def category_mineral_profile(spark: SparkSession, root: str) -> DataFrame:
     return _enriched(spark, root).groupBy("category").agg(
         F.count(F.lit(1)).alias("foods"),

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrispark.functions.text import strip_ws
+from nutrispark.plans.recipes import recipe_totals
 from nutrispark.plans.staging import clean_off_products
 from nutrispark.session import published_dir
 from nutrispark.sources.raw import ORD, raw_path, read_raw
 from nutrispark.sources.store import replace_table
 
 PACKAGES_SCHEMA = "code string, quantity string, serving_size string"
+SERVINGS_SCHEMA = "dish_id bigint, servings int"
 # Grams or millilitres in each unit.
 UNITS = {"mg": ("g", 0.001), "g": ("g", 1.0), "kg": ("g", 1000.0), "oz": ("g", 28.349523125),
          "ml": ("ml", 1.0), "cl": ("ml", 10.0), "dl": ("ml", 100.0), "l": ("ml", 1000.0)}
@@ -56,6 +58,21 @@ def serving_nutrition(spark: SparkSession, root: str) -> DataFrame:
         *[(F.col(c) / 100 * F.col("serving_amount")).alias(c) for c in SERVING_NUTRIENTS])
 
 
+def dish_serving_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """One serving of each dish beside the mean serving of the packaged products of its category."""
+    servings = (spark.read.schema(SERVINGS_SCHEMA).parquet(raw_path(root, "dish_servings"))
+                .dropDuplicates(["dish_id"]).where("servings > 0"))
+    compared = ["energy_kcal", "fat_g", "sugar_g", "sodium_mg"]
+    dishes = recipe_totals(spark, root).where("total_grams > 0").join(servings, "dish_id")
+    premade = serving_nutrition(spark, root).groupBy(F.col("category").alias("dish_category")).agg(
+        F.avg("serving_amount").alias("off_serving_g"), *[F.avg(c).alias(f"off_{c}") for c in compared])
+    return dishes.select(
+        "dish_id", "dish_category", "servings", (F.col("total_grams") / F.col("servings")).alias("dish_serving_g"),
+        *[(F.col(c) / F.col("servings")).alias(f"dish_{c}") for c in compared],
+    ).join(premade, "dish_category", "left").select(
+        "dish_id", "dish_category", "servings", "dish_serving_g", "off_serving_g", *[f"{side}_{c}" for c in compared for side in ("dish", "off")])
+
+
 def normal_barcode(code: Column) -> Column:
     """Without white space around it; a 12-digit code gets the leading zero of its 13-digit form."""
     stripped = strip_ws(code)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from statistics import median
+from statistics import fmean, median, variance
 
 import pytest
+from pyspark.sql.types import LongType, StructField, StructType
 
-from nutrispark.catalog import MEASURE_COLUMNS
-from nutrispark.plans import packages
-from nutrispark.plans.analytics import exact_median, nutrient_outliers
-from nutrispark.sources.raw import ORD, read_raw
+from handmade import m
+from nutrispark.catalog import FACT_MEASURES, MEASURE_COLUMNS
+from nutrispark.plans import packages, recovery
+from nutrispark.plans.analytics import exact_median, nutrient_outliers, standardized_comparison
+from nutrispark.sources.raw import OFF_PRODUCTS_SCHEMA, ORD, read_raw
 
 AMOUNTS = {
     "500 g": (500, "g"), "0,5 kg": (500, "g"), "4 x 125 g": (500, "g"), "4X125g": (500, "g"), "33 cl": (330, "ml"), "17.6 oz": (498.951606999, "g"),
@@ -38,6 +40,53 @@ def test_servings(spark, data_dir):
     assert all((r.servings_per_package is None) == (sizes[r.food_id].package_unit != r.serving_unit) for r in served)
 
 
+def test_dish_servings(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = packages.dish_serving_comparison(spark, root).collect()
+    servings = defaultdict(list)
+    for r in packages.serving_nutrition(spark, root).collect():
+        servings[r.category].append(r)
+    assert rows and len({r.dish_id for r in rows}) == len(rows)
+    for r in rows:
+        same = servings[r.dish_category]
+        assert r.servings > 0 and r.off_fat_g == (pytest.approx(sum(s.fat_g for s in same) / len(same)) if same else None)
+
+
+def test_recovered_values(spark):
+    """Products made up for the test, each lacking values that another place states."""
+    nan = float("nan")
+    flat = dict.fromkeys(recovery.FLAT.values())
+    cases = [
+        ([m("energy", 418.4), m("salt", 2.0)], {}, {("energy_kcal", 100.0, "derived"), ("sodium_mg", 800.0, "derived")}),
+        ([m("energy", 418.4), m("fat", -1.0), m("sugars", nan)], {"energy_kcal_100g": 90.0, "fat_100g": 3.0, "sugars_100g": 4.0},
+         {("energy_kcal", 90.0, "flat"), ("sugar_g", 4.0, "flat")}),
+        (None, {"sodium_100g": 0.5, "proteins_100g": -2.0, "fiber_100g": nan}, {("sodium_mg", 500.0, "flat"), ("salt_g", 1.25, "derived")}),
+        ([m("energy", 5.0), m("energy", None), m("sodium", -0.1)], {}, set()),
+    ]
+    rows = [{"code": str(i), "nutriments": entries, ORD: i, **flat, **old} for i, (entries, old, _) in enumerate(cases)]
+    schema = StructType([*OFF_PRODUCTS_SCHEMA, StructField(ORD, LongType())])
+    rows = [tuple(r.get(f.name) for f in schema) for r in rows]
+    found = {r.food_id: r for r in recovery.recovered(spark.createDataFrame(rows, schema)).collect()}
+    for i, (_, _, want) in enumerate(cases):
+        assert sorted((r.nutrient, round(r.value, 9), r.origin) for r in found[str(i)].restored) == sorted(want)
+    assert found["1"].fat_g == -1.0 and found["1"].energy_kcal == 90.0 and found["3"].energy_kcal == 0.0
+
+
+def test_standardized_comparison(spark):
+    names = [f.column for f in FACT_MEASURES]
+    rng = random.Random(4)
+    rows = [(s, c, *[rng.choice([None, rng.uniform(0, 5)]) for _ in names]) for s, n in (("USDA", 30), ("OpenFoodFacts", 90)) for c in ["a", "b", "unknown"] for _ in range(n)]
+    rows += [("USDA", "only", *[1.0] * len(names))] * 3
+    df = spark.createDataFrame(rows, "source string, category string, " + ", ".join(f"{c} double" for c in names))
+    found = {r.nutrient: r for r in standardized_comparison(df.where("source = 'USDA'"), df.where("source != 'USDA'")).collect()}
+    for k, name in enumerate(names):
+        cells = {(s, c): [r[2 + k] for r in rows if r[:2] == (s, c) and r[2 + k] is not None] for s in ("USDA", "OpenFoodFacts") for c in "ab"}
+        usda, off = (fmean(fmean(cells[s, c]) for c in "ab") for s in ("USDA", "OpenFoodFacts"))
+        error = sum(variance(v) / len(v) for v in cells.values()) ** 0.5 / 2
+        r = found[name]
+        assert (r.categories, r.avg_usda, r.avg_off, r.difference, r.std_error) == pytest.approx((2, usda, off, off - usda, error))
+
+
 def test_consolidated_records(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     groups = defaultdict(list)
