@@ -126,10 +126,12 @@ def build_tree(page: str) -> Element:
                 leave(-1)
             open_[-1].children.append(html.unescape(value) if "&" in value else value)
 
-    at = 0
-    while tag := _TAG.search(page, at):
+    at, tags_end = 0, page.rfind(">") + 1  # beyond it no tag can end, so none is looked for
+    while tag := _TAG.search(page, at, max(at, tags_end)):
         text(page[at:tag.start()])
         at = tag.end()
+        if page.startswith("<!--", tag.start()) and not (len(tag[0]) > 6 and tag[0].endswith("-->")):
+            at = len(page)
         name = (tag[2] or tag[4] or "").lower()
         if not name:
             continue
@@ -146,7 +148,7 @@ def build_tree(page: str) -> Element:
             start("br")
         elif name not in VOID:
             close({name}, set() if name == "table" else {"table"} if name in IMPLIED_ENDS or name not in BLOCKS else {"td", "th"})
-    text(page[at:])
+    text(page[at:].partition("<!--")[0])
     return root
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -61,3 +63,11 @@ def test_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (None, "<p>a", "y"), (1, "", None)], "page_id bigint, html string, text string")
     assert sorted((r.page_id or 0, r.text) for r in extract_pages(pages).collect()) == [(0, "a"), (1, ""), (1, "")]
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.process_time()
+    for piece in ("<a x ", "<div title='", "</p ", "<!"):
+        assert "seen" in visible_text("<p>seen</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 4
+    assert visible_text("a<!-- b > c") == visible_text("a<!-- b") == "a"
