@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from nutrispark.llm.hashing import SubstringHashes, mixed
-from nutrispark.llm.tables import read, slices_by_size
+from nutrispark.llm.tables import read, slices_of_texts
 from nutrispark.sources.store import materialize
 
 LONGEST = 4
@@ -30,8 +30,8 @@ NO_LANGUAGE = "und"
 
 COUNTERS = 2 ** 20
 # Text handled at once, and n-grams that a task gathers before it passes a summary on.
-TEXT_BYTES = 4_000_000
-GATHERED = 2 ** 23
+TEXT_BYTES = 1_000_000
+GATHERED = 3_000_000
 # The set of kept n-grams that every task of the second pass reads: bits for each, and bits at most.
 # With more n-grams than it has room for, more phrases are shuffled; the counts stay exact.
 KEPT_BITS = 32
@@ -68,17 +68,15 @@ class Phrases:
         at = np.flatnonzero(self.piece[:count] == self.piece[n - 1:])
         return hashes[at], at
 
-    def spelled(self, first: np.ndarray, n: int) -> Iterator[str]:
+    def spelled(self, first: np.ndarray, n: int) -> list[bytes]:
         """The phrases of ``n`` words that begin at the given words, with single spaces."""
         words = [[self.buffer[s:e] for s, e in zip(self.starts[first + i].tolist(), self.ends[first + i].tolist())] for i in range(n)]
-        return (b" ".join(w).decode("utf-8") for w in zip(*words))
+        return list(map(b" ".join, zip(*words)))
 
 
 def phrases_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     for batch in batches:
-        sizes = [len(t.as_py() or "") for t in batch.column("text")]
-        for part in slices_by_size(sizes, TEXT_BYTES):
-            rows = batch.slice(part.start, part.stop - part.start)
+        for rows in slices_of_texts(batch, TEXT_BYTES):
             yield Phrases(rows.column("text").to_pylist(), rows.column("lang").to_pylist())
 
 
@@ -135,8 +133,10 @@ def summaries(texts: DataFrame, longest: int, threshold: int, bits: int) -> Data
         held, size = [], 0
 
         def summary() -> pa.RecordBatch:
-            marks = np.sort(np.concatenate(held))
-            first = np.flatnonzero(np.diff(marks, prepend=marks[0] ^ np.uint64(1)))
+            marks = np.concatenate(held)
+            held.clear()
+            marks.sort()
+            first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
             counts = np.minimum(np.diff(first, append=len(marks)), threshold)
             marks = marks[first]
             borders = np.searchsorted(marks, np.arange(2 ** bits + 1, dtype=np.uint64) << np.uint64(32))
@@ -153,7 +153,7 @@ def summaries(texts: DataFrame, longest: int, threshold: int, bits: int) -> Data
                     size += len(hashes)
             if size >= GATHERED:
                 yield summary()
-                held, size = [], 0
+                size = 0
         if size:
             yield summary()
 
@@ -229,16 +229,17 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, threshold: int = T
         flags = np.frombuffer(known.value, np.uint8)
         for phrases in phrases_of(batches):
             names = phrases.languages
-            found = [(name, 0, "", n) for name, n in zip(names, np.bincount(phrases.language, minlength=len(names)).tolist())]
+            found = [(names, np.zeros(len(names), np.int32), [b""] * len(names), np.bincount(phrases.language, minlength=len(names)))]
             for n in range(1, longest + 1):
                 hashes, at = phrases.of_length(n)
                 cells = hashes >> np.uint64(64 - set_bits)
                 hit = (flags[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 _, first, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
                 first = at[hit][first]
-                found += zip(names[phrases.language[first]], [n] * len(first), phrases.spelled(first, n), counts.tolist())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*found), (pa.string(), pa.int32(), pa.string(), pa.int64()))], ["lang", "words", "phrase", "n"])
+                found.append((names[phrases.language[first]], np.full(len(first), n, np.int32), phrases.spelled(first, n), counts))
+            for lang, words, phrase, counts in found:
+                yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(words), pa.array(phrase, pa.binary()).cast(pa.string()),
+                                                  pa.array(counts, pa.int64())], ["lang", "words", "phrase", "n"])
 
     return (texts.mapInArrow(count, "lang string, words int, phrase string, n long")
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | (F.col("words") == 0)))
