@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from nutrispark.llm.hashing import SubstringHashes, mixed
 from nutrispark.llm.tables import NO_ID, hashed_counts, keyed_rows, keyed_texts, map_batches, original_id, read, slices_by_size
 from nutrispark.operators.components import connected_components
-from nutrispark.sources.store import materialize
+from nutrispark.sources.store import discard, materialize
 
 WORDS = 5
 PERCENT = 75
-COUNT_BITS = 20
+COUNT_BITS = 23
 RANGES = 16
 SLICE = 2 ** 21
+# Keys of eight bytes that are broadcast at most.
+FEW_KEYS = 500_000
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -105,15 +107,20 @@ def _reach(percent: int, n: Column, m: Column) -> Column:
     return F.ceil(F.lit(percent) * (n + m) / F.lit(100 + percent))
 
 
-def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def plausible(pairs: DataFrame, sets: DataFrame, percent: int, one_each: bool = False) -> DataFrame:
     """Distinct ``a, b`` that pass the length, positional and suffix filters.
 
+    With ``one_each``, only the partner with which ``a`` shares the most n-grams is taken.
+
     ``pairs`` has key, size and place of the shared n-gram on both sides. The suffix filter compares how
     many hashes both sets have in each range: the differences add up to no more than the sets' own.
     """
     n, m = F.col("n"), F.col("m")
     near = pairs.where((100 * F.least(n, m) >= percent * F.greatest(n, m))
                        & (F.least(n - F.col("at"), m - F.col("bt")) + F.least("at", "bt") >= _reach(percent, n, m)))
+    if one_each:
+        shared = F.struct("count", "b")
+        near = near.groupBy("a", "b").count().groupBy("a").agg(F.max(shared).alias("most")).select("a", "most.b")
     near = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     left, right = (sets.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("sizes").alias(f"s_{c}")) for c in "ab")
     apart = F.expr("aggregate(zip_with(s_a, s_b, (x, y) -> abs(x - y)), 0, (s, x) -> s + x)")
@@ -132,6 +139,9 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
         keep = pa.array(ok, pa.bool_())
         yield {c: batch.column(c).filter(keep) for c in "ab"}
 
+    keys = materialize(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared")
+    if keys.count() <= FEW_KEYS:  # then the other texts are left out before the shuffle
+        texts = texts.join(F.broadcast(keys), "key", "left_semi")
     left, right = (texts.select(F.col("key").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     return map_batches(pairs.join(left, "a").join(right, "b"), run, "a bigint, b bigint")
 
@@ -139,8 +149,9 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def connect(shared: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``id, component``: connected groups of the keys that have links, from the shared prefix n-grams.
 
-    First each set is compared with its neighbours in every n-gram's list, ordered by size and then
-    by changing hashes, while that still connects many. Then all remaining pairs of sets that share
+    First each set is compared with one other: of its neighbours and the first sets in the n-grams' lists,
+    ordered by size and then by changing hashes, the most frequent. A group of near copies so gathers around
+    its first set instead of forming a long chain. That goes on while it still connects many. Then all remaining pairs of sets that share
     an n-gram and are not yet connected are compared, so no link between groups is lost.
     """
     links, groups, turn, exhaustive = None, None, 0, False
@@ -159,11 +170,16 @@ def connect(shared: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
             pairs = rows.withColumnRenamed("key", "a").join(other, "gram").where("component < other")
         else:
             order = group.orderBy("n", "key") if turn == 0 else group.orderBy(F.xxhash64("key", F.lit(turn)))
-            pairs = rows.select(F.col("key").alias("a"), "n", "at", "component",
-                                F.lag(F.struct("key", "n", "at", "component")).over(order).alias("p")).where("p is not null")
+            entry = F.struct("key", "n", "at", "component")
+            near = F.array_distinct(F.array(F.lag(entry).over(order), F.first(entry).over(order)))
+            pairs = rows.select(F.col("key").alias("a"), "n", "at", "component", near.alias("near"))
+            pairs = pairs.select("a", "n", "at", "component", F.explode("near").alias("p")).where("p is not null")
             pairs = pairs.select("a", "n", "at", "component", F.col("p.key").alias("b"), F.col("p.n").alias("m"),
                                  F.col("p.at").alias("bt"), F.col("p.component").alias("other")).where("component != other")
-        new = materialize(verified(plausible(pairs, sets, percent), texts, percent), "links")
+        candidates = materialize(plausible(pairs, sets, percent, one_each=not exhaustive), "candidates")
+        new = materialize(verified(candidates, texts, percent), "links")
+        discard(rows)
+        discard(candidates)
         found = new.count()
         links = new if links is None else links.unionByName(new)
         if found:
@@ -195,8 +211,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.max("key").over(everywhere).alias("high"))
     shared = materialize(shared.where("low != high and (before is null or before != key)").select("gram", "key", "n", "at"), "shared")
     owners = sets.join(shared.select("key").distinct(), "key", "left_semi").select("key", "owner.*")
-    kinds = texts.dropDuplicates(["_id", "_tag"]).join(owners, ["_id", "_tag"]).select("key", "text")
+    kinds = materialize(texts.join(owners, ["_id", "_tag"]).dropDuplicates(["_id", "_tag"]).select("key", "text"), "texts")
     groups = connect(shared, sets, kinds, percent)
+    discard(shared)
+    discard(kinds)
 
     grouped = members.join(groups.withColumnRenamed("id", "key"), "key", "left").select(
         "_id", "_tag", "n", F.when(F.col("n") > 0, F.coalesce("component", "key")).alias("group"))

@@ -78,17 +78,17 @@ def slices_of_texts(batch: pa.RecordBatch, limit: int = 4_000_000) -> Iterator[p
 def hashed_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int) -> np.ndarray:
     """Count the 64-bit values that ``hashes`` yields for each batch in 2**bits cells, by their highest bits.
 
-    Each task counts its own rows and hands on slices of the cells, which are summed per slice. The
-    result has a fixed size whatever the input, so it can be broadcast.
+    Each task counts its own rows, up to 255 a cell, and hands on slices of the cells, which are summed
+    per slice. The result has a fixed size whatever the input, so it can be broadcast.
     """
     part_bits = min(bits, 14)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(2 ** bits, np.int64)
+        cells = np.zeros(2 ** bits, np.uint32)
         for batch in batches:
             for values in hashes(batch):
                 np.add.at(cells, (values >> np.uint64(64 - bits)).astype(np.int64), 1)
-        parts = [(i, part) for i, part in enumerate(cells.astype(np.uint32).reshape(-1, 2 ** part_bits)) if part.any()]
+        parts = [(i, part) for i, part in enumerate(np.minimum(cells, 255).astype(np.uint8).reshape(-1, 2 ** part_bits)) if part.any()]
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()),
                                               pa.array([p.tobytes() for _, p in parts], pa.binary())], ["part", "cells"])
@@ -96,7 +96,7 @@ def hashed_counts(df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.
     def total(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         cells = np.zeros(2 ** part_bits, np.uint64)
         for value in table.column("cells"):
-            cells += np.frombuffer(value.as_py(), np.uint32)
+            cells += np.frombuffer(value.as_py(), np.uint8)
         cells = np.minimum(cells, 2 ** 32 - 1).astype(np.uint32)
         return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "cells": pa.array([cells.tobytes()], pa.binary())})
 
