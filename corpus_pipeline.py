@@ -16,22 +16,27 @@ from nutrispark.sources.store import materialize
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that pass the quality rules, without their host's frequent lines."""
     return quality_rules.keep_good_documents(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Texts without passages that an earlier text or place already holds."""
     return line_windows.replace_texts(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near copies."""
     return ngram_join.keep_one_per_group(docs)
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Each document as often as the target shares of the domains ask for."""
     return source_mixing.mix(docs, read(spark, root, "labels"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The token ids of every document."""
     return word_bpe.encode_documents(docs, vocabulary_text(word_bpe.VOCABULARY))
 
 
