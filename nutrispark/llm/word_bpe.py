@@ -22,11 +22,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nutrispark.llm.tables import map_batches, read
+from nutrispark.llm.tables import map_batches, read, slices_of_texts
 from nutrispark.llm.token_files import vocabulary_text
 
 VOCABULARY = "word_bpe_49k.json"
-MEMO_WORDS = 1_000_000
+# Words after which a worker begins a new memory; it keeps the one before until then. Each takes about 200 bytes.
+MEMO_WORDS = 350_000
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -39,6 +40,16 @@ def byte_letters() -> list[str]:
     return [letters[b] for b in range(256)]
 
 
+def token_names(spec: dict) -> dict[int, str]:
+    """The token that each id stands for, special ones too."""
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def decode(ids: bytes, names: dict[int, str]) -> str:
+    """The tokens, separated by spaces, as for any vocabulary without a decoder."""
+    return " ".join(map(names.__getitem__, np.frombuffer(ids, np.uint32).tolist()))
+
+
 class WordEncoder:
     """Encoder and decoder for a vocabulary of merges with a word-end suffix (tokenizer JSON)."""
 
@@ -60,11 +71,12 @@ class WordEncoder:
         self._words = regex.compile(next(
             p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split").replace(r"\s", r"\p{White_Space}"))
         self._letters = byte_letters()
-        self._names = {i: t for t, i in [*self._ids.items(), *self._special.items()]}
+        self._names = token_names(spec)
         self._follows: dict[tuple[str, str], bool] = {}
         self._spines: dict[tuple[str, int], list[tuple[str, float]]] = {}
         self._usable = {t: i for t, i in self._ids.items() if self._is_own_encoding(t)}
         self._memo: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     @staticmethod
     def shared(specification: str) -> WordEncoder:
@@ -164,14 +176,15 @@ class WordEncoder:
         """The token ids of each text as little-endian uint32; none for null."""
         chunks = [_chunks(t or "") for t in texts]
         if len(self._memo) > MEMO_WORDS:
-            self._memo.clear()
-            self._follows.clear()
-        self._learn(list(set().union(*chunks).difference(self._memo)))
+            self._older, self._memo = self._memo, {}
+        new = set().union(*chunks).difference(self._memo)
+        again = {c: self._older[c] for c in new if c in self._older}
+        self._memo.update(again)
+        self._learn(list(new.difference(again)))
         return [b"".join(map(self._memo.__getitem__, c)) for c in chunks]
 
     def decode(self, ids: bytes) -> str:
-        """The tokens, special ones too, separated by spaces, as for any vocabulary without a decoder."""
-        return " ".join(map(self._names.__getitem__, np.frombuffer(ids, np.uint32).tolist()))
+        return decode(ids, self._names)
 
 
 _INFORMATION_SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -188,38 +201,38 @@ def _chunks(text: str) -> list[str]:
     return _WORD_BEFORE_MARK.sub(r" \1", text).split()
 
 
-def encode_documents(docs: DataFrame, specification: str) -> DataFrame:
-    """``doc_id, tokens``: the token ids of every text as little-endian uint32, none for null and empty texts."""
+def encode_documents(docs: DataFrame, specification: str, decoded: bool = False) -> DataFrame:
+    """``doc_id, tokens``: the token ids of every text as little-endian uint32, none for null and empty texts.
+
+    With ``decoded``, also ``text``: what the ids stand for, decoded by the same worker.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(specification)
 
     def run(batch: pa.RecordBatch):
         encoder = WordEncoder.shared(shared.value)
-        for first in range(0, len(batch), 1000):
-            some = batch.slice(first, 1000)
-            yield {"doc_id": some.column("doc_id"), "tokens": encoder.encode(some.column("text").to_pylist())}
+        for some in slices_of_texts(batch):
+            tokens = encoder.encode(some.column("text").to_pylist())
+            yield {"doc_id": some.column("doc_id"), "tokens": tokens} | ({"text": list(map(encoder.decode, tokens))} if decoded else {})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_batches(texts, run, "doc_id bigint, tokens binary")
+    return map_batches(texts, run, "doc_id bigint, tokens binary" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, specification: str) -> DataFrame:
     """``doc_id, tokens, text``: the text that the token ids of ``encode_documents`` stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(specification)
+    shared = encoded.sparkSession.sparkContext.broadcast(token_names(json.loads(specification)))
 
     def run(batch: pa.RecordBatch):
-        encoder = WordEncoder.shared(shared.value)
         for first in range(0, len(batch), 1000):
             some = batch.slice(first, 1000)
             yield {"doc_id": some.column("doc_id"), "tokens": some.column("tokens"),
-                   "text": [encoder.decode(t) for t in some.column("tokens").to_pylist()]}
+                   "text": [decode(t, shared.value) for t in some.column("tokens").to_pylist()]}
 
     return map_batches(encoded.select("doc_id", "tokens"), run, "doc_id bigint, tokens binary, text string")
 
 
 def word_bpe(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text decoded from them."""
-    specification = vocabulary_text(VOCABULARY)
-    encoded = encode_documents(read(spark, root, "documents"), specification)
-    return decode_documents(encoded, specification).select(
+    return encode_documents(read(spark, root, "documents"), vocabulary_text(VOCABULARY), decoded=True).select(
         "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
