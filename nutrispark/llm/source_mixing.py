@@ -254,7 +254,7 @@ def fit_rates(scored: DataFrame, targets: tuple[float, ...] = TARGETS, epochs: f
             if size < 1e-6:  # the sums are not precise enough to descend further
                 return descent
         descent = descent + size * step
-        if not after < before:
+        if not after < before - 1e-9 * abs(before):  # no further progress within the precision of the sums
             break
     return descent
 
