@@ -112,12 +112,14 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int, one_each: bool =
 
     With ``one_each``, only the partner with which ``a`` shares the most n-grams is taken.
 
-    ``pairs`` has key, size and place of the shared n-gram on both sides. The suffix filter compares how
-    many hashes both sets have in each range: the differences add up to no more than the sets' own.
+    ``pairs`` has key, size and place of the shared n-gram on both sides. Before the first n-gram that two
+    sets share they have none in common, so what follows in the shorter rest must reach the threshold alone;
+    n-grams shared later need not pass. The suffix filter compares how many hashes both sets have in each
+    range: the differences add up to no more than the sets' own.
     """
     n, m = F.col("n"), F.col("m")
     near = pairs.where((100 * F.least(n, m) >= percent * F.greatest(n, m))
-                       & (F.least(n - F.col("at"), m - F.col("bt")) + F.least("at", "bt") >= _reach(percent, n, m)))
+                       & (F.least(n - F.col("at"), m - F.col("bt")) >= _reach(percent, n, m)))
     if one_each:
         shared = F.struct("count", "b")
         near = near.groupBy("a", "b").count().groupBy("a").agg(F.max(shared).alias("most")).select("a", "most.b")
@@ -151,8 +153,9 @@ def connect(shared: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
 
     First each set is compared with one other: of its neighbours and the first sets in the n-grams' lists,
     ordered by size and then by changing hashes, the most frequent. A group of near copies so gathers around
-    its first set instead of forming a long chain. That goes on while it still connects many. Then all remaining pairs of sets that share
-    an n-gram and are not yet connected are compared, so no link between groups is lost.
+    its first set instead of forming a long chain. That goes on while it still connects many. Then all
+    remaining pairs of sets that share an n-gram and are not yet connected are compared, so no link between
+    groups is lost.
     """
     links, groups, turn, exhaustive = None, None, 0, False
     while True:
@@ -183,11 +186,13 @@ def connect(shared: DataFrame, sets: DataFrame, texts: DataFrame, percent: int)
         found = new.count()
         links = new if links is None else links.unionByName(new)
         if found:
-            groups = connected_components(None, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+            # Between turns most connections will do: a pair that is not known as connected is compared once more.
+            groups = connected_components(None, links.select(F.col("a").alias("src"), F.col("b").alias("dst")),
+                                          passes=None if exhaustive else 2)
         if exhaustive:
             break
         turn += 1
-        exhaustive = found * 20 < open_sets
+        exhaustive = found * 10 < open_sets
     return groups if groups is not None else sets.select(F.col("key").alias("id"), F.col("key").alias("component")).limit(0)
 
 

@@ -182,3 +182,20 @@ def test_large_caps_and_samples_equal_plain_slices(spark):
         want = [("a", o) for o in by_source["a"][:per_source]] + [("b", o) for o in by_source["b"][:per_source]]
         got = [(r.source, r._ord) for r in balanced_sample(rows, per_source, total).collect()]
         assert got == (want[:total] if total else want)
+
+
+def test_materialized_steps_leave_no_shuffle_files(spark):
+    import time
+
+    from nutrispark.sources.store import materialize
+
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {f for f in map(str, (disk.getAllFiles().mkString("\n")).split("\n")) if "shuffle_" in f}
+    before = shuffles()
+    step = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "test")
+    for _ in range(50):  # they are deleted in the background
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert step.count() == 7
