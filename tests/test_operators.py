@@ -199,3 +199,19 @@ def test_materialized_steps_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffles() - before
     assert step.count() == 7
+
+
+def test_nearest_neighbors_search_many_tiles(spark, monkeypatch):
+    import random
+
+    from nutrispark.operators import nearest
+
+    monkeypatch.setattr(nearest, "TILE_ROWS", 20)
+    rnd = random.Random(4)
+    point = lambda: (rnd.choice("ab"), float(rnd.randrange(9)), rnd.uniform(0, 3))
+    targets, probes = [(f"t{i}", *point()) for i in range(900)], [(f"p{i}", *point()) for i in range(80)]
+    t = spark.createDataFrame(targets, "tid string, g string, x double, y double")
+    p = spark.createDataFrame([*probes, ("alone", "c", 1.0, 1.0)], "pid string, g string, x double, y double")
+    got = {r.pid: (r.distance, r.tid) for r in nearest_neighbors(p, t, ("x", "y"), block="g").collect()}
+    assert got == {pid: min((((px - x) ** 2 + (py - y) ** 2) ** 0.5, tid) for tid, h, x, y in targets if h == g)
+                   for pid, g, px, py in probes}
