@@ -215,3 +215,10 @@ def test_nearest_neighbors_search_many_tiles(spark, monkeypatch):
     got = {r.pid: (r.distance, r.tid) for r in nearest_neighbors(p, t, ("x", "y"), block="g").collect()}
     assert got == {pid: min((((px - x) ** 2 + (py - y) ** 2) ** 0.5, tid) for tid, h, x, y in targets if h == g)
                    for pid, g, px, py in probes}
+
+
+def test_name_pairs_are_not_shuffled(spark):
+    pairs = jaccard_pairs(spark.createDataFrame([("green tea",), ("tea green",)], "name string"))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert plan[0].startswith("Project") and "Join Inner, " in plan[1] and "(w" in plan[1]
+    assert [tuple(r) for r in pairs.collect()] == [("green tea", "tea green", 1.0)]
