@@ -26,7 +26,7 @@ from nutrispark.sources.raw import (
 from nutrispark.sources.store import is_folder, path_exists
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
-
+BATCH_BYTES = 1 << 30
 
 # Place of a row in its table: file, then position in the file.
 PLACE = "_place"
@@ -37,20 +37,23 @@ def _stream_root(spark: SparkSession, root: str, name: str) -> str:
     return published_dir(spark, "streams", source, name)
 
 
-def _source(spark: SparkSession, root: str, table: str, schema, max_files_per_trigger: int) -> DataFrame:
+def _source(spark: SparkSession, root: str, table: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     """A file stream over exactly the table that the batch jobs read: a folder of part files, or one file.
 
     New part files of a folder are picked up as they land. A file source needs a folder, so a table
-    that is one file is picked out of ``root`` by its full name.
+    that is one file is picked out of ``root`` by its full name. A batch has ``BATCH_BYTES`` of files, or
+    ``max_files_per_trigger`` files if given: each batch looks up its keys in the state, so a batch for
+    every small file would read the whole state as often as there are files.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    stream = spark.readStream.schema(schema).option(*limit)
     path = raw_path(root, table)
     if is_folder(spark, path):
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
-def _file_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int) -> DataFrame:
+def _file_stream(spark: SparkSession, root: str, table: str, max_files_per_trigger: int | None) -> DataFrame:
     stream = _source(spark, root, table, stored_schema(spark, root, table), max_files_per_trigger)
     return with_declared_names(stream.withColumn("_row_index", F.col("_metadata.row_index")).withColumn(
         "_file", F.col("_metadata.file_path")))
@@ -63,11 +66,10 @@ _FILE_SHIFT = 1 << 32
 
 def _ordered_batch(batch: DataFrame) -> DataFrame:
     """Order within the batch, by file and row position."""
-    files = sorted(r[0] for r in batch.select("_file").distinct().collect())  # at most maxFilesPerTrigger
-    rank = F.lit(0)
-    for i, f in enumerate(files):
-        rank = F.when(F.col("_file") == f, F.lit(i)).otherwise(rank)
-    return batch.withColumn(ORD, rank.cast("long") * F.lit(_FILE_SHIFT) + F.col("_row_index")).drop("_file", "_row_index")
+    files = sorted(r[0] for r in batch.select("_file").distinct().collect())  # a row per file
+    ranks = batch.sparkSession.createDataFrame(list(enumerate(files)), "_rank bigint, _file string")
+    return (batch.join(F.broadcast(ranks), "_file")
+            .withColumn(ORD, F.col("_rank") * F.lit(_FILE_SHIFT) + F.col("_row_index")).drop("_file", "_rank", "_row_index"))
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
@@ -111,7 +113,7 @@ def first_records(rows: DataFrame) -> DataFrame:
 
 
 def stream_clean_products(spark: SparkSession, root: str, stream_root: str | None = None,
-                          max_files_per_trigger: int = 1, on_batch=None) -> str:
+                          max_files_per_trigger: int | None = None, on_batch=None) -> str:
     """Run the product cleaning stream to the end of the available input; returns the staged table path.
 
     ``on_batch(new, replaced, batch_id)`` gets the rows that each batch adds and those that they replace.
@@ -192,7 +194,7 @@ def _empty_usda(spark: SparkSession) -> DataFrame:
 # ---------------------------------------------------------------- edits
 
 def stream_apply_off_edits(spark: SparkSession, root: str, stream_root: str | None = None,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the edit feed to the product table as a stream of upserts.
 
     The state table holds, per barcode, its winning version (deletes as tombstones so an
@@ -230,7 +232,7 @@ def stream_apply_off_edits(spark: SparkSession, root: str, stream_root: str | No
 
 
 def stream_daily_edit_counts(spark: SparkSession, root: str, stream_root: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct edits per UTC day and action, kept by Structured Streaming state.
 
     ``dropDuplicates(edit_id)`` drops repeated deliveries across batches; the aggregation
