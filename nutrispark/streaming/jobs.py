@@ -73,6 +73,8 @@ def _ordered_batch(batch: DataFrame) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
+    if extra_partitions:  # else each task would write a file to each of them
+        df = df.repartition(*extra_partitions)
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id", *extra_partitions).parquet(path))
 

@@ -24,3 +24,11 @@ def test_small_files_share_a_batch(spark, tmp_path):
     counts = jobs.stream_daily_edit_counts(spark, str(tmp_path), str(tmp_path / "stream"))
     assert [tuple(r) for r in counts.collect()] == [(dt.date(2024, 5, 1), "update", 100)]
     assert [d for d in os.listdir(tmp_path / "stream/counts") if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_a_bucket_of_the_state_is_one_file(spark, tmp_path):
+    made_up_tables(spark, str(tmp_path))
+    products = jobs.stream_apply_off_edits(spark, str(tmp_path), str(tmp_path / "stream"))
+    assert products.count() == 300 and products.where("name like 'name %'").count() == 100
+    buckets = list(Path(tmp_path / "stream/state").glob("batch_id=*/_bucket=*"))
+    assert len(buckets) > 60 and all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
