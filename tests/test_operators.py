@@ -125,6 +125,31 @@ def test_reference_food_document_becomes_raw_rows(spark, tmp_path):
     assert cleaned[8].category == "unknown"
 
 
+def test_document_with_a_food_on_each_line_is_read_in_parts(spark, tmp_path):
+    import json
+
+    from nutrispark.sources.raw import _foods_of_lines, read_usda_document
+
+    # Made-up foods.
+    foods = [json.dumps({"fdcId": i, "description": f"food }}, {{ {i}"}) for i in range(500)]
+    path = tmp_path / "foods.json"
+    path.write_text('{"FoundationFoods": [\n' + ",\n".join(foods) + "\n]}\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert _foods_of_lines(spark, str(path)).inputFiles()[3:]
+        rows = read_usda_document(spark, str(path)).orderBy("_ord").collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert [r.fdc_id for r in rows] == list(range(500))
+    assert len({r._ord for r in rows}) == 500
+    path.write_text('{"FoundationFoods": [\n' + ", ".join(foods[:2]) + "\n]}\n")
+    assert _foods_of_lines(spark, str(path)) is None
+    assert read_usda_document(spark, str(path)).count() == 2
+
+
 def test_landing_the_reference_food_document(spark, tmp_path):
     import json
 
