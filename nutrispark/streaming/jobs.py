@@ -23,7 +23,7 @@ from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich
 from nutrispark.session import published_dir
 from nutrispark.sources.raw import (
     OFF_EDITS_SCHEMA, OFF_PRODUCTS_SCHEMA, ORD, raw_path, read_raw, stored_schema, with_declared_names)
-from nutrispark.sources.store import is_folder, path_exists
+from nutrispark.sources.store import is_folder, path_exists, unsorted_partitions
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 BATCH_BYTES = 1 << 30
@@ -75,8 +75,9 @@ def _ordered_batch(batch: DataFrame) -> DataFrame:
 def _write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
     if extra_partitions:  # else each task would write a file to each of them
         df = df.repartition(*extra_partitions)
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", *extra_partitions).parquet(path))
+    with unsorted_partitions(df.sparkSession):
+        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", *extra_partitions).parquet(path))
 
 
 STATE_BUCKETS = 64

@@ -150,6 +150,19 @@ def test_document_with_a_food_on_each_line_is_read_in_parts(spark, tmp_path):
     assert read_usda_document(spark, str(path)).count() == 2
 
 
+def test_partitioned_tables_are_written_without_sorting_them(spark, tmp_path):
+    from nutrispark.sources.store import read_table, replace_tables
+
+    rows = spark.range(100).selectExpr("id", "id % 3 as part")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    replace_tables({"t": (rows, str(tmp_path / "t"), ["part"])})
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    assert "Sort" not in runs.last().physicalPlanDescription()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == before
+    assert read_table(spark, str(tmp_path / "t")).where("part = id % 3").count() == 100
+
+
 def test_landing_the_reference_food_document(spark, tmp_path):
     import json
 
