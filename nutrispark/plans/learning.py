@@ -20,6 +20,7 @@ from nutrispark.functions.text import strip_ws
 from nutrispark.operators.dedup import keep_first
 from nutrispark.plans.staging import clean_off_rows, enriched_table
 from nutrispark.sources.raw import ORD, read_raw
+from nutrispark.sources.store import materialize
 
 GRADES = ("a", "b", "c", "d", "e")
 SEED = 7
@@ -59,10 +60,9 @@ def held_out_accuracy(predictions: DataFrame, label: str, predicted: str) -> Dat
 
 def product_rows(spark: SparkSession, root: str) -> DataFrame:
     """The product rows the cleaner keeps (one per barcode), cleaned, with their raw grade."""
-    kept = keep_first(read_raw(spark, root, "off_products"), ["code"])
-    cleaned = clean_off_rows(kept)
-    grade = kept.select(F.col("code").alias("food_id"), F.lower(strip_ws(F.col("nutriscore_grade"))).alias("grade"))
-    return cleaned.drop(ORD).join(grade, "food_id")
+    cleaned = clean_off_rows(read_raw(spark, root, "off_products"), keep=("nutriscore_grade",)).where("food_id is not null")
+    kept = keep_first(cleaned.drop("description", "brands", "categories_tags"), ["food_id"])
+    return kept.drop(ORD).withColumn("grade", F.lower(strip_ws(F.col("nutriscore_grade")))).drop("nutriscore_grade")
 
 
 def grade_model_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +85,7 @@ def fit_grade_model(frame: DataFrame):
 
 def predict_nutriscore_grade(spark: SparkSession, root: str, with_accuracy: bool = False):
     """Predicted grade a..e for every kept product (held-out products never used to fit)."""
-    frame = grade_model_frame(spark, root)
+    frame = materialize(grade_model_frame(spark, root), "products-to-grade")  # fitting reads it many times
     cat_model, model = fit_grade_model(frame)
     scored = _predict(model, cat_model.transform(frame), "predicted_grade")
     out = scored.select("code", "predicted_grade")

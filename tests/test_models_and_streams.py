@@ -92,3 +92,15 @@ def test_streams_read_folder_tables(spark, data_dir, tmp_path):
     batch = edits.apply_off_edits(spark, root)
     assert streamed.count() == batch.count()
     assert sorted(r.code or "" for r in streamed.select("code").collect()) == sorted(r.code or "" for r in batch.select("code").collect())
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_graded_products_need_no_join(spark, tmp_path):
+    from nutrispark.plans.learning import product_rows
+    from nutrispark.sources.raw import OFF_PRODUCTS_SCHEMA
+
+    spark.createDataFrame([], OFF_PRODUCTS_SCHEMA).write.parquet(str(tmp_path / "off_products.parquet"))
+    assert "Join" not in _plan(product_rows(spark, str(tmp_path)))
