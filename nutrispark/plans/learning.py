@@ -95,17 +95,15 @@ def predict_nutriscore_grade(spark: SparkSession, root: str, with_accuracy: bool
 
 
 def category_model_frame(spark: SparkSession, root: str) -> DataFrame:
-    kept = keep_first(read_raw(spark, root, "off_products"), ["code"])
-    cleaned = clean_off_rows(kept).drop(ORD)
-    return cleaned.select(
-        F.col("food_id").alias("code"), *MEASURE_COLUMNS,
-        first_mapped_category(F.col("categories_tags")).alias("mapped"),
-        held_out(F.col("food_id")).alias("_held_out"))
+    cleaned = clean_off_rows(read_raw(spark, root, "off_products"))
+    rows = cleaned.select("food_id", *MEASURE_COLUMNS, first_mapped_category(F.col("categories_tags")).alias("mapped"), ORD)
+    return keep_first(rows, ["food_id"]).select(
+        F.col("food_id").alias("code"), *MEASURE_COLUMNS, "mapped", held_out(F.col("food_id")).alias("_held_out"))
 
 
 def predict_category_from_nutrients(spark: SparkSession, root: str, with_accuracy: bool = False):
     """A vocabulary category for every product, learned from the 17 measures of mapped products."""
-    frame = category_model_frame(spark, root)
+    frame = materialize(category_model_frame(spark, root), "products-to-classify")  # fitting reads it many times
     train = frame.where(~F.col("_held_out") & F.col("mapped").isNotNull()).withColumn("label", F.col("mapped"))
     model = _forest(CATEGORIES, list(MEASURE_COLUMNS), trees=30, depth=10).fit(train)
     scored = _predict(model, frame, "predicted_category")

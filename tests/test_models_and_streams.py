@@ -104,3 +104,12 @@ def test_graded_products_need_no_join(spark, tmp_path):
 
     spark.createDataFrame([], OFF_PRODUCTS_SCHEMA).write.parquet(str(tmp_path / "off_products.parquet"))
     assert "Join" not in _plan(product_rows(spark, str(tmp_path)))
+
+
+def test_products_to_classify_are_narrowed_before_the_shuffle(spark, tmp_path):
+    from nutrispark.plans.learning import category_model_frame
+    from nutrispark.sources.raw import OFF_PRODUCTS_SCHEMA
+
+    spark.createDataFrame([], OFF_PRODUCTS_SCHEMA).write.parquet(str(tmp_path / "off_products.parquet"))
+    grouped = [line for line in _plan(category_model_frame(spark, str(tmp_path))).splitlines() if "Aggregate" in line]
+    assert grouped and not any("nutriments" in line for line in grouped)
