@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nutrispark.functions.rounding import exact_units, half_even_quotient
-from nutrispark.operators.dedup import keep_first
+from nutrispark.operators.dedup import keep_first, rows_at
 from nutrispark.plans.edits import APPLY_COLUMNS, latest_versions, normalized_action, versions
 from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich
 from nutrispark.session import published_dir
@@ -100,14 +101,32 @@ def _run(query_builder, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- products
 
+def _product_files(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """The records of the files in ``batch(_file)``.
+
+    A batch that a stream hands over is read with all its columns whenever it is used; files read by name
+    give only the columns that a step needs.
+    """
+    files = sorted(unquote(r[0]) for r in batch.distinct().collect())  # a row per file
+    rows = spark.read.schema(stored_schema(spark, root, "off_products")).parquet(*files or [raw_path(root, "off_products")])
+    placed = rows.withColumn("_row_index", F.col("_metadata.row_index")).withColumn("_file", F.col("_metadata.file_path"))
+    return with_declared_names(placed if files else placed.limit(0))
+
+
 def clean_product_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> DataFrame:
-    """The batch's first record of each code, cleaned, unless an earlier batch brought one that stands before it."""
-    firsts = keep_first(batch.withColumn(PLACE, F.struct("_file", "_row_index")).drop("_file", "_row_index"), ["code"], PLACE)
+    """The batch's first record of each code, cleaned, unless an earlier batch brought one that stands before it.
+
+    Which records count is found from codes and places alone, so no record is shuffled.
+    """
+    rows = _ordered_batch(batch.withColumn(PLACE, F.struct("_file", "_row_index")))
     earlier = _earlier_batches(spark, table, batch_id)
-    if earlier is not None:
+    if earlier is None:
+        firsts = rows.groupBy("code").agg(F.min(ORD).alias(ORD))
+    else:
         seen = earlier.groupBy(F.col("food_id").alias("code")).agg(F.min(PLACE).alias("_seen"))
-        firsts = firsts.join(seen, "code", "left").where(F.col("_seen").isNull() | (F.col(PLACE) < F.col("_seen"))).drop("_seen")
-    return clean_off_rows(firsts, keep=(PLACE,))
+        firsts = (keep_first(rows.select("code", PLACE, ORD), ["code"]).join(seen, "code", "left")
+                  .where(F.col("_seen").isNull() | (F.col(PLACE) < F.col("_seen"))))
+    return clean_off_rows(rows_at(rows, firsts.select(ORD)).drop(ORD), keep=(PLACE,))
 
 
 def first_records(rows: DataFrame) -> DataFrame:
@@ -125,7 +144,7 @@ def stream_clean_products(spark: SparkSession, root: str, stream_root: str | Non
     table = f"{base}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(clean_product_batch(spark, batch, batch_id, table), table, batch_id)
+        _write_batch(clean_product_batch(spark, _product_files(spark, root, batch), batch_id, table), table, batch_id)
         if on_batch is not None:
             stored = spark.read.parquet(table)
             new = stored.where(F.col("batch_id") == batch_id)
@@ -133,7 +152,7 @@ def stream_clean_products(spark: SparkSession, root: str, stream_root: str | Non
             on_batch(new, replaced, batch_id)
 
     spark.read.schema(OFF_PRODUCTS_SCHEMA).parquet(raw_path(root, "off_products"))
-    stream = _file_stream(spark, root, "off_products", max_files_per_trigger)
+    stream = _source(spark, root, "off_products", OFF_PRODUCTS_SCHEMA, max_files_per_trigger).select(F.col("_metadata.file_path").alias("_file"))
     _run(stream.writeStream.foreachBatch(handle), f"{base}/checkpoint")
     return table
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from nutrispark.operators.components import connected_components
-from nutrispark.operators.dedup import keep_first
+from nutrispark.operators.dedup import keep_first, keep_first_stored
 from nutrispark.operators.limits import balanced_sample, first_rows
 from nutrispark.sources.raw import FILE_RANK_SHIFT
 from nutrispark.plans.analytics import exact_median
@@ -260,3 +260,15 @@ def test_name_pairs_are_not_shuffled(spark):
     plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert plan[0].startswith("Project") and "Join Inner, " in plan[1] and "(w" in plan[1]
     assert [tuple(r) for r in pairs.collect()] == [("green tea", "tea green", 1.0)]
+
+
+def test_first_rows_of_a_stored_table_are_found_without_moving_it(spark):
+    # Positions at the edges of the words of 64 bits, in two files, with a null key.
+    places = [0, 63, 64, 127, 128, FILE_RANK_SHIFT, FILE_RANK_SHIFT + 63, FILE_RANK_SHIFT + 64]
+    keys = ["a", "b", "a", None, None, "b", "c", "c"]
+    df = spark.createDataFrame([(k, p, f"v{p}") for k, p in zip(keys, places)], "key string, _ord long, v string").repartition(3)
+    firsts = keep_first_stored(df, ["key"])
+    assert {(r.key, r.v) for r in firsts.collect()} == {(r.key, r.v) for r in keep_first(df, ["key"]).collect()}
+    assert firsts.columns == df.columns and firsts.count() == 4
+    moved = [line for line in firsts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert moved and not any("v#" in line for line in moved)
