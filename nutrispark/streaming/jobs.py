@@ -24,7 +24,7 @@ from nutrispark.plans.staging import OFF_COLUMNS, clean_off_rows, enrich
 from nutrispark.session import published_dir
 from nutrispark.sources.raw import (
     OFF_EDITS_SCHEMA, OFF_PRODUCTS_SCHEMA, ORD, raw_path, read_raw, stored_schema, with_declared_names)
-from nutrispark.sources.store import is_folder, path_exists, unsorted_partitions
+from nutrispark.sources.store import discard, is_folder, materialize, path_exists, unsorted_partitions
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 BATCH_BYTES = 1 << 30
@@ -148,8 +148,11 @@ def stream_clean_products(spark: SparkSession, root: str, stream_root: str | Non
         if on_batch is not None:
             stored = spark.read.parquet(table)
             new = stored.where(F.col("batch_id") == batch_id)
-            replaced = first_records(stored.where(F.col("batch_id") < batch_id).join(new.select("food_id"), "food_id", "left_semi"))
-            on_batch(new, replaced, batch_id)
+            earlier = stored.where(F.col("batch_id") < batch_id)
+            # Mostly few codes: stored by themselves, they are known to be few, and the table is not shuffled to find them.
+            again = materialize(new.select("food_id").join(earlier.select("food_id"), "food_id", "left_semi"), "replaced-codes")
+            on_batch(new, first_records(earlier.join(again, "food_id", "left_semi")), batch_id)
+            discard(again)
 
     spark.read.schema(OFF_PRODUCTS_SCHEMA).parquet(raw_path(root, "off_products"))
     stream = _source(spark, root, "off_products", OFF_PRODUCTS_SCHEMA, max_files_per_trigger).select(F.col("_metadata.file_path").alias("_file"))
