@@ -68,13 +68,14 @@ def distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarr
     return np.sqrt(total)
 
 
-def nearest_neighbors(probes: DataFrame, targets: DataFrame, cols: tuple[str, ...], block: str | None = None) -> DataFrame:
+def nearest_neighbors(probes: DataFrame, targets: DataFrame, cols: tuple[str, ...], block: str | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """For each probe ``(pid, *cols[, block])``, a target ``(tid, *cols[, block])`` at minimal Euclidean distance.
 
     With ``block``, only targets of the probe's own block count, and probes of blocks without targets get
     no row. Equal vectors are compared once; of equally near targets the smallest id is taken. A probe first
     searches the tile nearest to it and then all tiles nearer than the target found there. Null and NaN
-    coordinates count as 0. Without targets the result is empty.
+    coordinates count as 0. Without targets the result is empty. The probes' columns ``keep`` are passed on.
     """
     spark, cols = probes.sparkSession, list(cols)
     group = F.col(block).cast("string") if block else F.lit("")
@@ -145,8 +146,8 @@ def nearest_neighbors(probes: DataFrame, targets: DataFrame, cols: tuple[str, ..
         return (tiles.groupBy(*tile).cogroup(probing.mapInPandas(visits, f"{fields}, _tile bigint").groupBy(*tile))
                 .applyInPandas(search, f"{fields}, distance double, tid {found.schema['tid'].dataType.simpleString()}"))
 
-    asked = probes.select("pid", group.alias("_block"), *vector)
+    asked = probes.select("pid", *keep, group.alias("_block"), *vector)
     first = materialize(searched(asked.select(*key).distinct()), "nn-first")
     best = (first.unionByName(searched(first)).groupBy(*key)
             .agg(F.min(F.struct("distance", "tid")).alias("best")))
-    return asked.join(best, key).select("pid", "best.tid", "best.distance")
+    return asked.join(best, key).select("pid", "best.tid", "best.distance", *keep)

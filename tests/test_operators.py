@@ -9,7 +9,7 @@ from nutrispark.operators.dedup import keep_first, keep_first_stored
 from nutrispark.operators.limits import balanced_sample, first_rows
 from nutrispark.sources.raw import FILE_RANK_SHIFT
 from nutrispark.plans.analytics import exact_median
-from nutrispark.plans.similarity import jaccard_pairs, nearest_neighbors
+from nutrispark.plans.similarity import jaccard_pairs, link_off_to_usda, nearest_neighbors
 
 
 def test_keep_first_with_a_hot_key_matches_a_brute_force(spark):
@@ -272,3 +272,17 @@ def test_first_rows_of_a_stored_table_are_found_without_moving_it(spark):
     assert firsts.columns == df.columns and firsts.count() == 4
     moved = [line for line in firsts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
     assert moved and not any("v#" in line for line in moved)
+
+
+def test_products_are_linked_without_shuffling_them_by_category(spark, data_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables that are too large to be sent to every task
+    try:
+        links = link_off_to_usda(spark, f"{data_dir}/sf0.001")
+        plan = links._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(category" not in plan and "hashpartitioning(pid" not in plan
+        products = spark.read.parquet(f"{data_dir}/sf0.001/off_products.parquet")
+        assert links.count() == products.select("code").distinct().count()
+    finally:
+        spark.conf.set(threshold, before)
