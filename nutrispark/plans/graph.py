@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from nutrispark.catalog import MEASURE_COLUMNS, OFF, USDA
 from nutrispark.functions.text import is_blank, normalize_text
-from nutrispark.operators.dedup import keep_first
+from nutrispark.operators.dedup import keep_first_stored
 from nutrispark.operators.limits import balanced_sample
 from nutrispark.plans.staging import ENRICHED_COLUMNS, enriched_table, input_fingerprint
 from nutrispark.session import work_dir
@@ -45,12 +45,12 @@ def numeric_columns(df: DataFrame) -> list[str]:
             if isinstance(f.dataType, T.NumericType) and f.name != ORD and not f.name.startswith("_")]
 
 
-def graph_rows(enriched: DataFrame, per_source: int | None = None, total: int | None = None) -> DataFrame:
-    """First enriched row per food_id (as dim_food); optionally from a balanced sample first."""
+def graph_rows(enriched: DataFrame, per_source: int | None = None, total: int | None = None, keep=keep_first_stored) -> DataFrame:
+    """First enriched row per food_id, found by ``keep`` (as dim_food); optionally from a balanced sample first."""
     rows = enriched
     if per_source is not None:
         rows = balanced_sample(enriched, per_source, total if total is not None else 0)
-    return keep_first(rows.where(F.col("food_id").isNotNull()), ["food_id"])
+    return keep(rows.where(F.col("food_id").isNotNull()), ["food_id"])
 
 
 def _vertex(df: DataFrame, label: str, name, description=None, food_type=None, category=None, unit=None) -> DataFrame:
