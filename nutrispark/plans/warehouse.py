@@ -393,7 +393,12 @@ def check_star_integrity_df(star: dict[str, DataFrame], vertices: DataFrame | No
         c = child.select(key)
         if nullable:
             c = c.where(F.col(key).isNotNull())
-        return c.join(parent.select(key), key, "left_anti")
+        return unmatched(c, parent.select(key), key)
+
+    def unmatched(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+        """``violations``: the rows of ``child`` whose key is not in ``parent``. Rows are counted per key before the join."""
+        counted = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+        return counted.join(parent, key, "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))
 
     food, cat, src, date, fact = (star[t] for t in STAR_TABLES)
     parts = [
@@ -430,14 +435,13 @@ def check_star_integrity_df(star: dict[str, DataFrame], vertices: DataFrame | No
     fact_unique = rules("fact_food_nutrition", fact, [("nutrition_key_unique", uniq(fact, "nutrition_key"))])
     parts.append(fact_unique)
     for name, df in fact_rules:
-        parts.append(df.groupBy().agg(F.count(F.lit(1)).alias("violations")).select(
+        parts.append(df.select(
             F.lit("fact_food_nutrition").alias("table"), F.lit(name).alias("rule"), "violations"))
     if vertices is not None and edges is not None:
         parts.append(rules("vertices", vertices, [("id_unique", uniq(vertices, "id"))]))
         ids = vertices.select(F.col("id"))
         for name, col in (("src_found", "src"), ("dst_found", "dst")):
-            bad = edges.select(F.col(col).alias("id")).join(ids, "id", "left_anti")
-            parts.append(bad.groupBy().agg(F.count(F.lit(1)).alias("violations")).select(
+            parts.append(unmatched(edges.select(F.col(col).alias("id")), ids, "id").select(
                 F.lit("edges").alias("table"), F.lit(name).alias("rule"), "violations"))
     out = parts[0]
     for p in parts[1:]:
